@@ -45,6 +45,8 @@ def rep_month_totals(dense: DataFrame) -> DataFrame:
         F.max("booked_sales_dollars_last12months").cast(TOTAL_MONEY).alias("last12_max"),
         F.sum("booked_sales_dollars_last3months").cast(TOTAL_MONEY).alias("last3_sum"),
         F.sum("booked_sales_dollars_last12months").cast(TOTAL_MONEY).alias("last12_sum"),
+        F.sum("issued_quote_count").cast("long").alias("issued_quote_count"),
+        F.sum("accepted_quote_count").cast("long").alias("accepted_quote_count"),
     )
 
 
@@ -66,6 +68,8 @@ def rep_month_status(dense: DataFrame, goals: DataFrame, reps: DataFrame) -> Dat
         "last12_max",
         "last3_sum",
         "last12_sum",
+        "issued_quote_count",
+        "accepted_quote_count",
         F.coalesce(F.col("has_monthly_goal_flag"), F.lit(0)).cast("int").alias("has_monthly_goal_flag"),
         repress_flag().alias("termination_repress"),
         F.coalesce(F.col("on_roster"), F.lit(False)).alias("on_roster"),

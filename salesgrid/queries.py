@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesgrid.config import DEFAULT, KEYS
 from salesgrid.operators import calendar as cal
-from salesgrid.operators import kpis, measures, tiers
+from salesgrid.operators import analytics, kpis, measures, quality, reports, tiers
 from salesgrid.operators import timeseries as ts
 from salesgrid.plans.model import SalesModel
 from salesgrid.session import ensure_utc
@@ -187,4 +187,163 @@ def holiday_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return cal.holiday_calendar(cal.build_calendar(spark, DEFAULT), read_table(spark, folder, "dim_holiday"))
 
 
+# ---------------------------------------------------------------- reports
+
+
+def org_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals at branch, region and company level, house account included."""
+    m = _model(spark, folder)
+    return reports.org_rollup(m.tiered, m.inputs.branches)
+
+
+def secure_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-viewer monthly totals over the branches each viewer is granted."""
+    m = _model(spark, folder)
+    return reports.secure_rows(m.tiered, read_table(spark, folder, "branch_access"))
+
+
+def scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Company scorecard at day, week, month and quarter grain."""
+    m = _model(spark, folder)
+    return reports.scorecard(m.daily, m.settings)
+
+
+def drill_through_rows(spark: SparkSession, folder: str, month=None, home_branch_id: int = 1001) -> DataFrame:
+    """Daily rows with names behind one branch-month figure (default March 2026, branch 1001)."""
+    from datetime import date
+
+    m = _model(spark, folder)
+    i = m.inputs
+    return reports.drill_through_rows(
+        m.daily, i.reps, i.branches, i.project_types, i.customers, month or date(2026, 3, 1), home_branch_id
+    )
+
+
+def goal_pacing(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Month-to-date pacing against a goal pro-rated by elapsed business days (default 2026-03-16)."""
+    from datetime import date
+
+    m = _model(spark, folder)
+    return reports.goal_pacing(m.lines_now, m.inputs.goals, m.inputs.reps, as_of or date(2026, 3, 16), m.settings)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_primary_keys(_model(spark, folder).inputs)
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(_model(spark, folder).inputs)
+
+
+def check_column_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_column_rules(_model(spark, folder).inputs)
+
+
+def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_event_report(_model(spark, folder).inputs)
+
+
+def extract_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.extract_lateness(_model(spark, folder).inputs)
+
+
+# ---------------------------------------------------------------- analyses
+
+
+def rep_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.rep_scorecard(m.status, m.labels, m.inputs.goals)
+
+
+def branch_rank_by_booked(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.branch_rank_by_booked(_model(spark, folder).tiered)
+
+
+def house_account_share(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.house_account_share(m.tiered, m.settings)
+
+
+def quote_acceptance_lag(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.quote_acceptance_lag(m.quotes_now, m.settings)
+
+
+def customer_concentration_top5(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.customer_concentration_top5(m.lines_now, m.settings)
+
+
+def new_hire_ramp(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.new_hire_ramp(m.status, m.inputs.reps)
+
+
+def post_termination_activity(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.post_termination_activity(m.quotes_now, m.lines_now, m.inputs.reps)
+
+
+def goal_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.goal_coverage(m.inputs.reps, m.inputs.goals, m.settings)
+
+
+def rep_multi_branch_report(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.rep_multi_branch_report(m.quotes_now, m.lines_now, m.inputs.reps, m.settings)
+
+
+def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.reconcile_facts(m.lines_now, m.daily, m.tiered, m.settings)
+
+
+def late_row_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.late_row_restatement(m.inputs.lines, m.settings)
+
+
+def rep_rank_within_branch(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.rep_rank_within_branch(rep_scorecard(spark, folder), m.inputs.reps, m.settings)
+
+
+def tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.tier_transitions(_model(spark, folder).labels)
+
+
+def tier_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.tier_streaks(m.labels, m.settings)
+
+
+def branch_goal_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.branch_goal_attainment(m.status, m.inputs.goals, m.inputs.reps, m.settings)
+
+
+def coaching_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.coaching_candidates(m.status, m.labels, m.inputs.goals, m.inputs.reps, m.settings)
+
+
+def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.approx_distinct_customers(m.lines_now, m.settings)
+
+
+def approx_quote_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.approx_quote_amount_quantiles(m.quotes_now, m.settings)
+
+
+def approx_attainment_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return analytics.approx_attainment_percentiles(rep_scorecard(spark, folder), m.inputs.reps, m.settings)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "KEYS", "DEFAULT"}]
