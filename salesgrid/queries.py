@@ -346,4 +346,63 @@ def approx_attainment_percentiles(spark: SparkSession, folder: str) -> DataFrame
     return analytics.approx_attainment_percentiles(rep_scorecard(spark, folder), m.inputs.reps, m.settings)
 
 
+# ---------------------------------------------------------------- stored state
+
+
+def merge_quote_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-state quote table, built by merging the extract log batch by batch."""
+    from salesgrid.plans.current_state import merge_log_in_batches
+    from salesgrid.session import new_work_dir
+
+    m = _model(spark, folder)
+    return merge_log_in_batches(spark, m.inputs.quotes, "quote_id", new_work_dir(spark, "current-quotes"))
+
+
+def merge_booked_line_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-state booked-line table, built by merging line versions batch by batch."""
+    from salesgrid.plans.current_state import merge_log_in_batches
+    from salesgrid.session import new_work_dir
+
+    m = _model(spark, folder)
+    return merge_log_in_batches(spark, m.inputs.lines, "order_line_id", new_work_dir(spark, "current-lines"))
+
+
+def incremental_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily fact maintained run by run from the extract logs, one run per month of extracts."""
+    from salesgrid.plans.current_state import extract_day_range, month_ends
+    from salesgrid.plans.incremental import daily_fact_maintainer, run_nightly
+    from salesgrid.session import new_work_dir
+
+    m = _model(spark, folder)
+    root = new_work_dir(spark, "incremental-daily")
+    days = [extract_day_range(m.inputs.quotes), extract_day_range(m.inputs.lines)]
+    days = [d for d in days if d is not None]
+    if days:
+        first = min(d[0] for d in days)
+        last = max(d[1] for d in days)
+        for through in month_ends(first, last):
+            run_nightly(spark, root, m.inputs.quotes, m.inputs.lines, through)
+    result = daily_fact_maintainer(spark, root).result()
+    return result if result is not None else m.daily
+
+
+def refresh_activity_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh: publish the daily and tiered monthly facts together; one summary row each."""
+    from salesgrid.plans.refresh import refresh_activity_facts as refresh
+    from salesgrid.session import shared_root
+
+    m = _model(spark, folder)
+    return refresh(spark, m.inputs, f"{shared_root(spark).rstrip('/')}/warehouse", m.settings)
+
+
+def quarantine_raw_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Split current quotes and lines into clean and quarantined rows, write both, count each."""
+    from salesgrid.plans.quarantine import quarantine
+    from salesgrid.session import new_work_dir
+
+    m = _model(spark, folder)
+    return quarantine(spark, m.quotes_now, m.lines_now, m.inputs.customers, m.inputs.project_types,
+                      new_work_dir(spark, "quarantine"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "KEYS", "DEFAULT"}]
