@@ -405,4 +405,12 @@ def quarantine_raw_facts(spark: SparkSession, folder: str) -> DataFrame:
                       new_work_dir(spark, "quarantine"))
 
 
+def predict_quote_acceptance(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of acceptance within 60 days for quotes issued in Q4 2025, learned from Q1-Q3."""
+    from salesgrid.operators.acceptance_model import predict_quote_acceptance as predict
+
+    m = _model(spark, folder)
+    return predict(m.quotes_now, m.inputs.customers, m.inputs.reps)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "KEYS", "DEFAULT"}]
