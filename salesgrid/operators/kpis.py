@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesgrid.config import DEFAULT, Settings
-from salesgrid.functions.ratios import percent, round_half_away, safe_ratio
+from salesgrid.functions.ratios import percent, round_half_away
 from salesgrid.functions.tiers import three_month_tier
 from salesgrid.operators.calendar import month_list
 from salesgrid.schemas import TOTAL_MONEY
@@ -69,27 +69,28 @@ def direct_margin(tiered: DataFrame) -> DataFrame:
 
 
 def quotes_per_working_day(
-    tiered: DataFrame, reps: DataFrame, branches: DataFrame, settings: Settings = DEFAULT
+    fact: DataFrame, labels: DataFrame, reps: DataFrame, branches: DataFrame, settings: Settings = DEFAULT
 ) -> DataFrame:
     """Latest-month leaderboard of active outside reps by quotes per working day over three months.
 
-    The working days of the three months before the latest month are a property of the calendar, so
-    they are counted once on the driver from the range ends; no row of data is involved.
+    The latest month's rows are first summed per rep and home branch, and only that small result
+    meets the rep-month labels (for the repress flag), the roster and the branch names. The working
+    days of the three months before the latest month are a property of the calendar, so they are
+    counted once on the driver from the range ends; no row of data is involved.
     """
     last = latest_month(settings)
     window_months = [m for m in month_list(settings) if _add_months(last, -3) <= m < last]
     if not window_months:
-        return _empty_leaderboard(tiered, reps, branches)
+        return _empty_leaderboard(fact)
     w = sum(weekday_count(max(m, settings.calendar_start), min(_add_months(m, 1), last)) for m in window_months)
-    rows = (
-        tiered.where((F.col("month_start_date") == F.lit(last)) & (F.col("termination_repress") == 0))
-        .join(outside_reps(reps, settings), "rep_id", "left_semi")
-        .join(reps.select("rep_id", "rep_name"), "rep_id", "inner")
-        .join(F.broadcast(branches.select(F.col("branch_id").alias("home_branch_id"), "branch_name")), "home_branch_id", "inner")
-    )
-    sums = rows.groupBy("rep_id", "rep_name", "branch_name").agg(
-        F.sum("issued_quote_count_last3months").cast("long").alias("issued_quotes_last3months")
+    per_branch = fact.where(F.col("month_start_date") == F.lit(last)).groupBy("rep_id", "home_branch_id").agg(
+        F.sum("issued_quote_count_last3months").alias("issued")
     )
+    active = labels.where((F.col("month_start_date") == F.lit(last)) & (F.col("termination_repress") == 0)).select("rep_id")
+    outside = reps.where(F.col("job_family_grouping") == F.lit(settings.outside_family)).select("rep_id", "rep_name")
+    names = F.broadcast(branches.select(F.col("branch_id").alias("home_branch_id"), "branch_name"))
+    rows = per_branch.join(active, "rep_id", "left_semi").join(outside, "rep_id", "inner").join(names, "home_branch_id", "inner")
+    sums = rows.groupBy("rep_id", "rep_name", "branch_name").agg(F.sum("issued").cast("long").alias("issued_quotes_last3months"))
     return sums.select(
         "rep_id",
         "rep_name",
@@ -100,8 +101,8 @@ def quotes_per_working_day(
     ).orderBy(F.col("quotes_per_working_day_last3mo").desc())
 
 
-def _empty_leaderboard(tiered, reps, branches):
-    return tiered.sparkSession.createDataFrame(
+def _empty_leaderboard(fact: DataFrame) -> DataFrame:
+    return fact.sparkSession.createDataFrame(
         [], "rep_id bigint, rep_name string, branch_name string, issued_quotes_last3months bigint, "
             "working_days_last3months bigint, quotes_per_working_day_last3mo double"
     )

@@ -45,6 +45,15 @@ class SalesModel:
     def dense(self) -> DataFrame:
         return timeseries.dense_monthly(self.daily, self.settings)
 
+    @cached_property
+    def measures_fact(self) -> DataFrame:
+        """The tiered fact's rows with its measure columns only.
+
+        The tiered fact is the dense fact with per-rep labels attached one-to-one, so queries that
+        only sum measures read the dense fact and skip the (rep, month) join entirely.
+        """
+        return self.dense
+
     @cached_property
     def monthly(self) -> DataFrame:
         return timeseries.with_goal_flag(self.dense, self.inputs.goals)

@@ -80,21 +80,21 @@ def tiered_monthly_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_booked_vs_prior(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.booked_vs_prior(_model(spark, folder).tiered)
+    return kpis.booked_vs_prior(_model(spark, folder).measures_fact)
 
 
 def kpi_closed_rate(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return kpis.closed_rate(m.tiered, m.inputs.reps, m.settings)
+    return kpis.closed_rate(m.measures_fact, m.inputs.reps, m.settings)
 
 
 def kpi_direct_margin(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.direct_margin(_model(spark, folder).tiered)
+    return kpis.direct_margin(_model(spark, folder).measures_fact)
 
 
 def kpi_quotes_per_working_day(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return kpis.quotes_per_working_day(m.tiered, m.inputs.reps, m.inputs.branches, m.settings)
+    return kpis.quotes_per_working_day(m.measures_fact, m.labels, m.inputs.reps, m.inputs.branches, m.settings)
 
 
 def kpi_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def kpi_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_building_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return kpis.building_type_mix(m.tiered, m.inputs.project_types)
+    return kpis.building_type_mix(m.measures_fact, m.inputs.project_types)
 
 
 def kpi_trailing_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +122,7 @@ def active_rep_headcount(spark: SparkSession, folder: str) -> DataFrame:
 
 def _branch_cells(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return measures.branch_matrix(m.tiered, m.settings)
+    return measures.branch_matrix(m.measures_fact, m.settings)
 
 
 def measure_booked_dollars(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +159,7 @@ def measure_quotes_per_rep_per_day(spark: SparkSession, folder: str) -> DataFram
 
 def evaluate_measures_matrix(spark: SparkSession, folder: str, project_type_ids: list[int] | None = None) -> DataFrame:
     m = _model(spark, folder)
-    return measures.region_matrix(m.tiered, m.inputs.branches, m.settings, project_type_ids)
+    return measures.region_matrix(m.measures_fact, m.inputs.branches, m.settings, project_type_ids)
 
 
 def booked_weekly_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +170,7 @@ def booked_weekly_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def measure_drill_through_booked(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return measures.drill_through_booked(
-        measures.branch_matrix(m.tiered, m.settings), measures.booked_weekly_per_day(m.weekly, m.settings)
+        measures.branch_matrix(m.measures_fact, m.settings), measures.booked_weekly_per_day(m.weekly, m.settings)
     )
 
 
@@ -193,13 +193,13 @@ def holiday_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def org_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals at branch, region and company level, house account included."""
     m = _model(spark, folder)
-    return reports.org_rollup(m.tiered, m.inputs.branches)
+    return reports.org_rollup(m.measures_fact, m.inputs.branches)
 
 
 def secure_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per-viewer monthly totals over the branches each viewer is granted."""
     m = _model(spark, folder)
-    return reports.secure_rows(m.tiered, read_table(spark, folder, "branch_access"))
+    return reports.secure_rows(m.measures_fact, read_table(spark, folder, "branch_access"))
 
 
 def scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,12 +259,12 @@ def rep_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def branch_rank_by_booked(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.branch_rank_by_booked(_model(spark, folder).tiered)
+    return analytics.branch_rank_by_booked(_model(spark, folder).measures_fact)
 
 
 def house_account_share(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.house_account_share(m.tiered, m.settings)
+    return analytics.house_account_share(m.measures_fact, m.settings)
 
 
 def quote_acceptance_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,7 +299,7 @@ def rep_multi_branch_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.reconcile_facts(m.lines_now, m.daily, m.tiered, m.settings)
+    return analytics.reconcile_facts(m.lines_now, m.daily, m.measures_fact, m.settings)
 
 
 def late_row_restatement(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,7 +162,7 @@ def test_idle_rep_with_goal_has_no_rows(spark):
 def test_working_days_of_three_months(spark):
     quotes = [quote(i, "2026-01-15") for i in range(13)]
     m = model(spark, quotes=quotes)
-    row = kpis.quotes_per_working_day(m.tiered, m.inputs.reps, m.inputs.branches, DEFAULT).first()
+    row = kpis.quotes_per_working_day(m.measures_fact, m.labels, m.inputs.reps, m.inputs.branches, DEFAULT).first()
     assert row["working_days_last3months"] == 65
     assert row["issued_quotes_last3months"] == 13
     assert row["quotes_per_working_day_last3mo"] == 0.2
