@@ -258,6 +258,244 @@ SELECT month_start_date,
        CAST(COUNT(DISTINCT CASE WHEN termination_repress = 1 AND rep_id IN (SELECT rep_id FROM outside) THEN rep_id END) AS BIGINT) AS repressed_outside_reps
 FROM tiered GROUP BY month_start_date ORDER BY month_start_date"""
 
+
+_CELLS = f"""{_TIERED},
+wdm AS (SELECT month_start_date, SUM(is_business_day) AS wd FROM cal GROUP BY month_start_date),
+per_month AS (
+    SELECT t.home_branch_id, t.month_start_date,
+           SUM(t.booked_sales_dollars) AS b, SUM(t.booked_sales_dollars_prior_month) AS p,
+           SUM(t.booked_sales_dollars_last3months) AS l3, SUM(t.booked_sales_direct_margin) AS mg,
+           SUM(t.issued_quote_count) AS iq, SUM(t.accepted_quote_count) AS aq,
+           COUNT(DISTINCT t.rep_id) AS reps, MAX(w.wd) AS wd, 1 AS months
+    FROM tiered t JOIN wdm w ON w.month_start_date = t.month_start_date
+    GROUP BY t.home_branch_id, t.month_start_date
+),
+totals AS (
+    SELECT t.home_branch_id, CAST(NULL AS DATE) AS month_start_date,
+           SUM(t.booked_sales_dollars), SUM(t.booked_sales_dollars_prior_month), SUM(t.booked_sales_dollars_last3months),
+           SUM(t.booked_sales_direct_margin), SUM(t.issued_quote_count), SUM(t.accepted_quote_count),
+           COUNT(DISTINCT t.rep_id), (SELECT SUM(is_business_day) FROM cal), (SELECT COUNT(DISTINCT month_start_date) FROM cal)
+    FROM tiered t GROUP BY t.home_branch_id
+),
+cells AS (SELECT * FROM per_month UNION ALL SELECT * FROM totals)"""
+
+MEASURE_MATRIX_SQL = f"""WITH {_CELLS}
+SELECT home_branch_id, month_start_date,
+       CAST(CASE WHEN months = 1 THEN b END AS DECIMAL(24,2)) AS booked_dollars,
+       CAST(CASE WHEN months = 1 THEN p END AS DECIMAL(24,2)) AS booked_dollars_prior_month,
+       CASE WHEN months = 1 AND p <> 0 THEN (CAST(b AS DOUBLE) - CAST(p AS DOUBLE)) / CAST(p AS DOUBLE) END AS booked_vs_prior_month_pct,
+       CAST(CASE WHEN months = 1 THEN l3 END AS DECIMAL(24,2)) AS booked_dollars_last3months,
+       CASE WHEN months = 1 THEN CAST(l3 AS DOUBLE) / 3 END AS booked_last3months_avg,
+       CASE WHEN iq = 0 THEN 0.0 ELSE CAST(aq AS DOUBLE) / iq END AS closed_rate,
+       CASE WHEN b = 0 THEN 0.0 ELSE CAST(mg AS DOUBLE) / CAST(b AS DOUBLE) END AS direct_margin_pct,
+       CASE WHEN reps * wd = 0 THEN 0.0 ELSE CAST(iq AS DOUBLE) / (reps * wd) END AS quotes_per_rep_per_day
+FROM cells"""
+
+
+def _matrix(cols: str) -> str:
+    return f"SELECT home_branch_id, month_start_date, {cols} FROM ({MEASURE_MATRIX_SQL})"
+
+
+MEASURE_BOOKED_DOLLARS_SQL = _matrix("booked_dollars")
+MEASURE_BOOKED_PRIOR_MONTH_SQL = _matrix("booked_dollars_prior_month")
+MEASURE_BOOKED_VS_PRIOR_PCT_SQL = _matrix("booked_dollars, booked_dollars_prior_month, booked_vs_prior_month_pct")
+MEASURE_BOOKED_LAST3_AVG_SQL = _matrix("booked_dollars_last3months, booked_last3months_avg")
+MEASURE_CLOSED_RATE_SQL = _matrix("closed_rate")
+MEASURE_DIRECT_MARGIN_PCT_SQL = _matrix("direct_margin_pct")
+MEASURE_QUOTES_PER_REP_PER_DAY_SQL = _matrix("quotes_per_rep_per_day")
+
+ACTIVE_WINDOW_MONTHLY_FACT_SQL = f"""WITH {_MONTHLY},
+first_active AS (SELECT {KEYS}, MIN(month_start_date) AS first_month FROM ma GROUP BY {KEYS})
+SELECT m.* FROM monthly m JOIN first_active f
+  ON f.rep_id IS NOT DISTINCT FROM m.rep_id AND f.home_branch_id IS NOT DISTINCT FROM m.home_branch_id
+ AND f.operational_branch_id IS NOT DISTINCT FROM m.operational_branch_id
+ AND f.project_type_id IS NOT DISTINCT FROM m.project_type_id AND f.customer_id IS NOT DISTINCT FROM m.customer_id
+WHERE m.month_start_date >= f.first_month"""
+
+HOLIDAY_CALENDAR_SQL = f"""WITH {_BASE}
+SELECT c.date, c.day_of_week_num,
+       CAST(CASE WHEN h.d IS NULL THEN 0 ELSE 1 END AS INT) AS is_holiday,
+       CAST(CASE WHEN h.d IS NULL THEN c.is_business_day ELSE 0 END AS INT) AS is_business_day,
+       c.week_start_date, c.month_start_date
+FROM cal c LEFT JOIN (SELECT DISTINCT holiday_date AS d FROM dim_holiday) h ON h.d = c.date"""
+
+SCORECARD_SQL = f"""WITH {_BASE},
+dd AS (SELECT * FROM daily WHERE activity_date BETWEEN {CAL_START} AND {CAL_END}),
+fan AS (
+    SELECT 'day' AS grain, activity_date AS period_start, * EXCLUDE (activity_date) FROM dd
+    UNION ALL SELECT 'week', CAST(date_trunc('week', activity_date) AS DATE), * EXCLUDE (activity_date) FROM dd
+    UNION ALL SELECT 'month', CAST(date_trunc('month', activity_date) AS DATE), * EXCLUDE (activity_date) FROM dd
+    UNION ALL SELECT 'quarter', CAST(date_trunc('quarter', activity_date) AS DATE), * EXCLUDE (activity_date) FROM dd
+),
+s AS (
+    SELECT grain, period_start,
+        CAST(COALESCE(SUM(issued_quote_count), 0) AS BIGINT) AS issued_quote_count,
+        CAST(COALESCE(SUM(issued_quote_dollars), 0) AS DECIMAL(14,2)) AS issued_quote_dollars,
+        CAST(COALESCE(SUM(issued_quote_direct_margin), 0) AS DECIMAL(14,2)) AS issued_quote_direct_margin,
+        CAST(COALESCE(SUM(accepted_quote_count), 0) AS BIGINT) AS accepted_quote_count,
+        CAST(COALESCE(SUM(booked_sales_count), 0) AS BIGINT) AS booked_sales_count,
+        CAST(COALESCE(SUM(booked_sales_dollars), 0) AS DECIMAL(14,2)) AS booked_sales_dollars,
+        CAST(COALESCE(SUM(booked_sales_direct_margin), 0) AS DECIMAL(14,2)) AS booked_sales_direct_margin
+    FROM fan GROUP BY grain, period_start
+)
+SELECT *, CASE WHEN issued_quote_count = 0 THEN 0.0 ELSE CAST(accepted_quote_count AS DOUBLE) / issued_quote_count END AS closed_rate,
+       CASE WHEN booked_sales_dollars = 0 THEN 0.0 ELSE CAST(booked_sales_direct_margin AS DOUBLE) / CAST(booked_sales_dollars AS DOUBLE) END AS direct_margin_pct
+FROM s"""
+
+ORG_ROLLUP_SQL = f"""WITH {_TIERED},
+f AS (SELECT t.*, b.region, b.branch_name FROM tiered t LEFT JOIN dim_branch b ON b.branch_id = t.home_branch_id)
+SELECT 'branch' AS level, month_start_date, CAST(NULL AS VARCHAR) AS region, home_branch_id, branch_name,
+       CAST(SUM(issued_quote_count) AS BIGINT) AS issued_quote_count, CAST(SUM(accepted_quote_count) AS BIGINT) AS accepted_quote_count,
+       CAST(SUM(booked_sales_dollars) AS DECIMAL(24,2)) AS booked_sales_dollars, CAST(SUM(booked_sales_direct_margin) AS DECIMAL(24,2)) AS booked_sales_direct_margin
+FROM f GROUP BY month_start_date, home_branch_id, branch_name
+UNION ALL
+SELECT 'region', month_start_date, region, CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR),
+       CAST(SUM(issued_quote_count) AS BIGINT), CAST(SUM(accepted_quote_count) AS BIGINT),
+       CAST(SUM(booked_sales_dollars) AS DECIMAL(24,2)), CAST(SUM(booked_sales_direct_margin) AS DECIMAL(24,2))
+FROM f GROUP BY month_start_date, region
+UNION ALL
+SELECT 'company', month_start_date, CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR),
+       CAST(SUM(issued_quote_count) AS BIGINT), CAST(SUM(accepted_quote_count) AS BIGINT),
+       CAST(SUM(booked_sales_dollars) AS DECIMAL(24,2)), CAST(SUM(booked_sales_direct_margin) AS DECIMAL(24,2))
+FROM f GROUP BY month_start_date"""
+
+SECURE_ROWS_SQL = f"""WITH {_TIERED}
+SELECT a.viewer_id, t.month_start_date,
+       CAST(SUM(t.booked_sales_dollars) AS DECIMAL(24,2)) AS booked_sales_dollars,
+       CAST(SUM(t.issued_quote_dollars) AS DECIMAL(24,2)) AS issued_quote_dollars,
+       CAST(SUM(t.issued_quote_count) AS BIGINT) AS issued_quote_count
+FROM tiered t JOIN (SELECT DISTINCT viewer_id, branch_id FROM branch_access) a ON a.branch_id = t.home_branch_id
+GROUP BY a.viewer_id, t.month_start_date"""
+
+HOUSE_ACCOUNT_SHARE_SQL = f"""WITH {_TIERED},
+s AS (
+    SELECT home_branch_id, month_start_date,
+           CAST(SUM(booked_sales_dollars) AS DECIMAL(24,2)) AS booked_sales_dollars,
+           CAST(SUM(CASE WHEN rep_id = -3 THEN booked_sales_dollars ELSE 0 END) AS DECIMAL(24,2)) AS house_booked_dollars,
+           CAST(SUM(CASE WHEN rep_id = -3 THEN 0 ELSE booked_sales_dollars END) AS DECIMAL(24,2)) AS rep_booked_dollars
+    FROM tiered GROUP BY home_branch_id, month_start_date
+)
+SELECT *, CASE WHEN booked_sales_dollars = 0 THEN NULL ELSE CAST(house_booked_dollars AS DOUBLE) / CAST(booked_sales_dollars AS DOUBLE) END AS house_share FROM s"""
+
+BRANCH_RANK_BY_BOOKED_SQL = f"""WITH {_TIERED},
+s AS (SELECT month_start_date, home_branch_id, CAST(SUM(booked_sales_dollars) AS DECIMAL(24,2)) AS booked_sales_dollars
+      FROM tiered WHERE home_branch_id IS NOT NULL GROUP BY month_start_date, home_branch_id)
+SELECT month_start_date, home_branch_id, booked_sales_dollars,
+       CAST(RANK() OVER (PARTITION BY month_start_date ORDER BY booked_sales_dollars DESC) AS INT) AS booked_rank,
+       CAST(COUNT(*) OVER (PARTITION BY month_start_date) AS INT) AS branch_count
+FROM s"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'dim_sales_rep' AS child_table, 'home_branch_id' AS child_column, home_branch_id AS orphan_value, COUNT(*) AS row_count
+FROM dim_sales_rep WHERE home_branch_id IS NOT NULL AND home_branch_id NOT IN (SELECT branch_id FROM dim_branch WHERE branch_id IS NOT NULL) GROUP BY 3
+UNION ALL
+SELECT 'fact_quote_events', 'project_type_id', project_type_id, COUNT(*) FROM fact_quote_events
+WHERE project_type_id IS NOT NULL AND project_type_id NOT IN (SELECT project_type_id FROM dim_project_type WHERE project_type_id IS NOT NULL) GROUP BY 3
+UNION ALL
+SELECT 'fact_booked_sales_lines', 'project_type_id', project_type_id, COUNT(*) FROM fact_booked_sales_lines
+WHERE project_type_id IS NOT NULL AND project_type_id NOT IN (SELECT project_type_id FROM dim_project_type WHERE project_type_id IS NOT NULL) GROUP BY 3
+UNION ALL
+SELECT 'fact_quote_events', 'customer_id', customer_id, COUNT(*) FROM fact_quote_events
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM dim_customer_account WHERE customer_id IS NOT NULL) GROUP BY 3
+UNION ALL
+SELECT 'fact_booked_sales_lines', 'customer_id', customer_id, COUNT(*) FROM fact_booked_sales_lines
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM dim_customer_account WHERE customer_id IS NOT NULL) GROUP BY 3"""
+
+DUPLICATE_EVENT_REPORT_SQL = """
+SELECT 'fact_quote_events' AS table_name, CAST(COUNT(*) AS BIGINT) AS total_rows,
+       CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM fact_quote_events)) AS BIGINT) AS exact_repeat_rows,
+       CAST(COUNT(DISTINCT quote_id) AS BIGINT) AS distinct_ids,
+       CAST((SELECT COUNT(*) FROM (SELECT quote_id FROM (SELECT DISTINCT * FROM fact_quote_events) GROUP BY quote_id HAVING COUNT(*) > 1)) AS BIGINT) AS multi_version_ids
+FROM fact_quote_events
+UNION ALL
+SELECT 'fact_booked_sales_lines', COUNT(*), COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM fact_booked_sales_lines)),
+       COUNT(DISTINCT order_line_id),
+       (SELECT COUNT(*) FROM (SELECT order_line_id FROM (SELECT DISTINCT * FROM fact_booked_sales_lines) GROUP BY order_line_id HAVING COUNT(*) > 1))
+FROM fact_booked_sales_lines
+UNION ALL
+SELECT 'fact_rep_goals', COUNT(*), COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM fact_rep_goals)),
+       (SELECT COUNT(*) FROM (SELECT DISTINCT rep_id, month_start_date FROM fact_rep_goals)),
+       (SELECT COUNT(*) FROM (SELECT rep_id, month_start_date FROM (SELECT DISTINCT * FROM fact_rep_goals) GROUP BY 1, 2 HAVING COUNT(*) > 1))
+FROM fact_rep_goals"""
+
+EXTRACT_LATENESS_SQL = """
+WITH e AS (
+    SELECT 'fact_quote_events' AS table_name, CAST(extracted_at AS DATE) AS extract_date, COALESCE(accepted_date, issued_date) AS ev FROM fact_quote_events
+    UNION ALL
+    SELECT 'fact_booked_sales_lines', CAST(extracted_at AS DATE), booked_date FROM fact_booked_sales_lines
+)
+SELECT table_name, extract_date, CAST(COUNT(*) AS BIGINT) AS rows_landed,
+       CAST(COUNT(*) FILTER (WHERE date_diff('day', ev, extract_date) > 2) AS BIGINT) AS late_rows,
+       CAST(MAX(date_diff('day', ev, extract_date)) AS INT) AS max_lag_days
+FROM e GROUP BY table_name, extract_date"""
+
+QUOTE_ACCEPTANCE_LAG_SQL = f"""WITH {_BASE}
+SELECT CAST(date_trunc('month', issued_date) AS DATE) AS issue_month, project_type_id,
+       CAST(COUNT(*) AS BIGINT) AS issued_count,
+       CAST(COUNT(accepted_date) AS BIGINT) AS accepted_count,
+       CAST(COUNT(accepted_date) AS DOUBLE) / COUNT(*) AS cohort_closed_rate,
+       CAST(COUNT(*) FILTER (WHERE date_trunc('month', accepted_date) = date_trunc('month', issued_date)) AS BIGINT) AS same_month_accepted,
+       AVG(date_diff('day', issued_date, accepted_date)) AS avg_lag_days,
+       CAST(MAX(date_diff('day', issued_date, accepted_date)) AS INT) AS max_lag_days
+FROM cq WHERE issued_date BETWEEN {CAL_START} AND {CAL_END}
+GROUP BY 1, 2"""
+
+RECONCILE_FACTS_SQL = f"""WITH {_TIERED},
+cal_months AS (SELECT DISTINCT month_start_date FROM cal),
+raw AS (SELECT CAST(date_trunc('month', booked_date) AS DATE) AS m, SUM(revenue_amt) AS v FROM cl
+        WHERE booked_date BETWEEN {CAL_START} AND {CAL_END} GROUP BY 1),
+dly AS (SELECT CAST(date_trunc('month', activity_date) AS DATE) AS m, SUM(booked_sales_dollars) AS v,
+               SUM(CASE WHEN rep_id IS NULL OR home_branch_id IS NULL OR operational_branch_id IS NULL OR project_type_id IS NULL
+                        OR customer_id IS NULL THEN booked_sales_dollars ELSE 0 END) AS nk
+        FROM daily WHERE activity_date BETWEEN {CAL_START} AND {CAL_END} GROUP BY 1),
+mf AS (SELECT month_start_date AS m, SUM(booked_sales_dollars) AS v FROM tiered GROUP BY 1)
+SELECT cal_months.month_start_date,
+       CAST(COALESCE(raw.v, 0) AS DECIMAL(24,2)) AS raw_booked, CAST(COALESCE(dly.v, 0) AS DECIMAL(24,2)) AS daily_booked,
+       CAST(COALESCE(dly.nk, 0) AS DECIMAL(24,2)) AS null_key_booked, CAST(COALESCE(mf.v, 0) AS DECIMAL(24,2)) AS monthly_booked,
+       CAST(COALESCE(dly.v, 0) - COALESCE(dly.nk, 0) - COALESCE(mf.v, 0) AS DECIMAL(24,2)) AS gap
+FROM cal_months LEFT JOIN raw ON raw.m = cal_months.month_start_date LEFT JOIN dly ON dly.m = cal_months.month_start_date
+LEFT JOIN mf ON mf.m = cal_months.month_start_date"""
+
+GOAL_COVERAGE_SQL = f"""WITH {_BASE},
+mon AS (SELECT DISTINCT month_start_date FROM cal),
+emp AS (SELECT r.rep_id, r.job_family_grouping, m.month_start_date FROM dim_sales_rep r CROSS JOIN mon m
+        WHERE (r.hire_date IS NULL OR r.hire_date <= last_day(m.month_start_date))
+          AND (r.termination_date IS NULL OR r.termination_date >= m.month_start_date)),
+g AS (SELECT DISTINCT rep_id, month_start_date, goal_amount FROM fact_rep_goals)
+SELECT e.month_start_date, e.job_family_grouping,
+       CASE WHEN g.rep_id IS NULL THEN 'no_row' WHEN g.goal_amount IS NULL THEN 'null_goal' WHEN g.goal_amount = 0 THEN 'zero_goal'
+            WHEN g.goal_amount > 0 THEN 'positive_goal' ELSE 'negative_goal' END AS goal_class,
+       CAST(COUNT(*) AS BIGINT) AS rep_count
+FROM emp e LEFT JOIN g ON g.rep_id = e.rep_id AND g.month_start_date = e.month_start_date
+GROUP BY 1, 2, 3"""
+
+POST_TERMINATION_ACTIVITY_SQL = f"""WITH {_BASE},
+q AS (SELECT r.rep_id, COUNT(*) AS n FROM cq JOIN dim_sales_rep r ON r.rep_id = cq.rep_id
+      WHERE r.termination_date IS NOT NULL AND cq.issued_date > r.termination_date GROUP BY 1),
+l AS (SELECT r.rep_id, COUNT(*) AS n, SUM(cl.revenue_amt) AS v FROM cl JOIN dim_sales_rep r ON r.rep_id = cl.rep_id
+      WHERE r.termination_date IS NOT NULL AND cl.booked_date > r.termination_date GROUP BY 1)
+SELECT r.rep_id, r.termination_date, CAST(COALESCE(q.n, 0) AS BIGINT) AS quotes_after, CAST(COALESCE(l.n, 0) AS BIGINT) AS lines_after,
+       CAST(l.v AS DECIMAL(24,2)) AS booked_dollars_after
+FROM dim_sales_rep r LEFT JOIN q ON q.rep_id = r.rep_id LEFT JOIN l ON l.rep_id = r.rep_id
+WHERE r.termination_date IS NOT NULL AND (COALESCE(q.n, 0) > 0 OR COALESCE(l.n, 0) > 0)"""
+
+REP_SCORECARD_SQL = f"""WITH {_TIERED},
+rs AS (
+    SELECT t.rep_id, t.month_start_date,
+           CAST(SUM(t.booked_sales_dollars) AS DECIMAL(24,2)) AS booked_sales_dollars,
+           CAST(SUM(t.issued_quote_count) AS BIGINT) AS issued_quote_count,
+           CAST(SUM(t.accepted_quote_count) AS BIGINT) AS accepted_quote_count,
+           MAX(t.termination_repress) AS termination_repress, MAX(t.budget_tier) AS budget_tier,
+           MAX(t.three_month_booked_tier) AS three_month_booked_tier, MAX(t.twelve_month_booked_tier) AS twelve_month_booked_tier
+    FROM tiered t WHERE t.rep_id IN (SELECT rep_id FROM dim_sales_rep)
+    GROUP BY t.rep_id, t.month_start_date
+)
+SELECT rs.rep_id, rs.month_start_date, rs.booked_sales_dollars, rs.issued_quote_count, rs.accepted_quote_count, g.goal_amount,
+       CASE WHEN g.goal_amount IS NULL OR g.goal_amount = 0 THEN NULL ELSE CAST(rs.booked_sales_dollars AS DOUBLE) / CAST(g.goal_amount AS DOUBLE) END AS attainment,
+       CASE WHEN rs.issued_quote_count = 0 THEN 0.0 ELSE CAST(rs.accepted_quote_count AS DOUBLE) / rs.issued_quote_count END AS closed_rate,
+       rs.termination_repress, rs.budget_tier, rs.three_month_booked_tier, rs.twelve_month_booked_tier
+FROM rs LEFT JOIN g1 g ON g.rep_id = rs.rep_id AND g.month_start_date = rs.month_start_date"""
+
 # Every (query name, statement) pair defined above.
 SQL_BY_QUERY: dict[str, str] = {
     "daily_fact": DAILY_FACT_SQL,
@@ -275,4 +513,26 @@ SQL_BY_QUERY: dict[str, str] = {
     "kpi_building_type_mix": KPI_BUILDING_TYPE_MIX_SQL,
     "kpi_trailing_tier_distribution": KPI_TRAILING_TIER_DISTRIBUTION_SQL,
     "active_rep_headcount": ACTIVE_REP_HEADCOUNT_SQL,
+    "measure_booked_dollars": MEASURE_BOOKED_DOLLARS_SQL,
+    "measure_booked_prior_month": MEASURE_BOOKED_PRIOR_MONTH_SQL,
+    "measure_booked_vs_prior_pct": MEASURE_BOOKED_VS_PRIOR_PCT_SQL,
+    "measure_booked_last3_avg": MEASURE_BOOKED_LAST3_AVG_SQL,
+    "measure_closed_rate": MEASURE_CLOSED_RATE_SQL,
+    "measure_direct_margin_pct": MEASURE_DIRECT_MARGIN_PCT_SQL,
+    "measure_quotes_per_rep_per_day": MEASURE_QUOTES_PER_REP_PER_DAY_SQL,
+    "active_window_monthly_fact": ACTIVE_WINDOW_MONTHLY_FACT_SQL,
+    "holiday_calendar": HOLIDAY_CALENDAR_SQL,
+    "scorecard": SCORECARD_SQL,
+    "org_rollup": ORG_ROLLUP_SQL,
+    "secure_rows": SECURE_ROWS_SQL,
+    "house_account_share": HOUSE_ACCOUNT_SHARE_SQL,
+    "branch_rank_by_booked": BRANCH_RANK_BY_BOOKED_SQL,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
+    "duplicate_event_report": DUPLICATE_EVENT_REPORT_SQL,
+    "extract_lateness": EXTRACT_LATENESS_SQL,
+    "quote_acceptance_lag": QUOTE_ACCEPTANCE_LAG_SQL,
+    "reconcile_facts": RECONCILE_FACTS_SQL,
+    "goal_coverage": GOAL_COVERAGE_SQL,
+    "post_termination_activity": POST_TERMINATION_ACTIVITY_SQL,
+    "rep_scorecard": REP_SCORECARD_SQL,
 }
