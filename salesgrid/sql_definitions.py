@@ -496,6 +496,158 @@ SELECT rs.rep_id, rs.month_start_date, rs.booked_sales_dollars, rs.issued_quote_
        rs.termination_repress, rs.budget_tier, rs.three_month_booked_tier, rs.twelve_month_booked_tier
 FROM rs LEFT JOIN g1 g ON g.rep_id = rs.rep_id AND g.month_start_date = rs.month_start_date"""
 
+
+_WEEKLY = f"""{_BASE},
+wa AS (
+    SELECT d.rep_id, d.home_branch_id, d.operational_branch_id, d.project_type_id, d.customer_id, c.week_start_date,
+           SUM(d.issued_quote_count) AS issued_quote_count, SUM(d.issued_quote_dollars) AS issued_quote_dollars,
+           SUM(d.issued_quote_direct_margin) AS issued_quote_direct_margin,
+           SUM(d.accepted_quote_count) AS accepted_quote_count, SUM(d.booked_sales_count) AS booked_sales_count,
+           SUM(d.booked_sales_dollars) AS booked_sales_dollars, SUM(d.booked_sales_direct_margin) AS booked_sales_direct_margin
+    FROM daily d JOIN cal c ON c.date = d.activity_date
+    GROUP BY d.rep_id, d.home_branch_id, d.operational_branch_id, d.project_type_id, d.customer_id, c.week_start_date
+),
+wser AS (SELECT DISTINCT {KEYS} FROM wa),
+wks AS (SELECT DISTINCT week_start_date FROM cal),
+wdv AS (
+    SELECT g.rep_id, g.home_branch_id, g.operational_branch_id, g.project_type_id, g.customer_id, g.week_start_date,
+           CAST(COALESCE(a.issued_quote_count, 0) AS BIGINT) AS issued_quote_count,
+           CAST(COALESCE(a.issued_quote_dollars, 0) AS DECIMAL(14,2)) AS issued_quote_dollars,
+           CAST(COALESCE(a.issued_quote_direct_margin, 0) AS DECIMAL(14,2)) AS issued_quote_direct_margin,
+           CAST(COALESCE(a.accepted_quote_count, 0) AS BIGINT) AS accepted_quote_count,
+           CAST(COALESCE(a.booked_sales_count, 0) AS BIGINT) AS booked_sales_count,
+           CAST(COALESCE(a.booked_sales_dollars, 0) AS DECIMAL(14,2)) AS booked_sales_dollars,
+           CAST(COALESCE(a.booked_sales_direct_margin, 0) AS DECIMAL(14,2)) AS booked_sales_direct_margin
+    FROM (SELECT s.*, wks.week_start_date FROM wser s CROSS JOIN wks) g
+    LEFT JOIN wa a
+      ON a.rep_id = g.rep_id AND a.home_branch_id = g.home_branch_id
+     AND a.operational_branch_id = g.operational_branch_id AND a.project_type_id = g.project_type_id
+     AND a.customer_id = g.customer_id AND a.week_start_date = g.week_start_date
+),
+weekly AS (
+    SELECT wdv.*,
+        CAST(COALESCE(LAG(issued_quote_count, 1) OVER w, 0) AS BIGINT) AS issued_quote_count_prior_week,
+        CAST(COALESCE(LAG(issued_quote_dollars, 1) OVER w, 0) AS DECIMAL(14,2)) AS issued_quote_dollars_prior_week,
+        CAST(COALESCE(LAG(accepted_quote_count, 1) OVER w, 0) AS BIGINT) AS accepted_quote_count_prior_week,
+        CAST(COALESCE(LAG(booked_sales_dollars, 1) OVER w, 0) AS DECIMAL(14,2)) AS booked_sales_dollars_prior_week,
+        CAST(COALESCE(SUM(issued_quote_count) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS issued_quote_count_last3weeks,
+        CAST(COALESCE(SUM(issued_quote_dollars) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), 0) AS DECIMAL(14,2)) AS issued_quote_dollars_last3weeks,
+        CAST(COALESCE(SUM(accepted_quote_count) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS accepted_quote_count_last3weeks,
+        CAST(COALESCE(SUM(booked_sales_dollars) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), 0) AS DECIMAL(14,2)) AS booked_sales_dollars_last3weeks,
+        CAST(COALESCE(SUM(booked_sales_dollars) OVER (w ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING), 0) AS DECIMAL(14,2)) AS booked_sales_dollars_last12weeks
+    FROM wdv
+    WINDOW w AS (PARTITION BY {KEYS} ORDER BY week_start_date)
+)"""
+
+WEEKLY_FACT_SQL = f"WITH {_WEEKLY} SELECT * FROM weekly"
+
+BOOKED_WEEKLY_PER_DAY_SQL = f"""WITH {_WEEKLY},
+wwd AS (SELECT week_start_date, SUM(is_business_day) AS wd FROM cal GROUP BY 1)
+SELECT w.home_branch_id, w.week_start_date, CAST(SUM(w.booked_sales_dollars) AS DECIMAL(24,2)) AS booked_sales_dollars,
+       CAST(MAX(x.wd) AS BIGINT) AS working_days,
+       CASE WHEN MAX(x.wd) = 0 THEN NULL ELSE CAST(SUM(w.booked_sales_dollars) AS DOUBLE) / MAX(x.wd) END AS booked_per_working_day
+FROM weekly w JOIN wwd x ON x.week_start_date = w.week_start_date
+GROUP BY w.home_branch_id, w.week_start_date"""
+
+CHECK_PRIMARY_KEYS_SQL = """
+WITH k AS (
+    SELECT 'dim_branch' AS table_name, COALESCE(CAST(branch_id AS VARCHAR), 'NULL') AS key_text, branch_id IS NULL AS has_null FROM dim_branch
+    UNION ALL SELECT 'dim_sales_rep', COALESCE(CAST(rep_id AS VARCHAR), 'NULL'), rep_id IS NULL FROM dim_sales_rep
+    UNION ALL SELECT 'dim_customer_account', COALESCE(CAST(customer_id AS VARCHAR), 'NULL'), customer_id IS NULL FROM dim_customer_account
+    UNION ALL SELECT 'dim_project_type', COALESCE(CAST(project_type_id AS VARCHAR), 'NULL'), project_type_id IS NULL FROM dim_project_type
+    UNION ALL SELECT 'fact_rep_goals', COALESCE(CAST(rep_id AS VARCHAR), 'NULL') || '|' || COALESCE(strftime(month_start_date, '%Y-%m-%d'), 'NULL'),
+                     rep_id IS NULL OR month_start_date IS NULL FROM fact_rep_goals
+    UNION ALL SELECT 'fact_quote_events', COALESCE(CAST(quote_id AS VARCHAR), 'NULL') || '|' || COALESCE(strftime(extracted_at, '%Y-%m-%d %H:%M:%S.%f'), 'NULL'),
+                     quote_id IS NULL OR extracted_at IS NULL FROM fact_quote_events
+    UNION ALL SELECT 'fact_booked_sales_lines', COALESCE(CAST(order_line_id AS VARCHAR), 'NULL') || '|' || COALESCE(strftime(extracted_at, '%Y-%m-%d %H:%M:%S.%f'), 'NULL'),
+                     order_line_id IS NULL OR extracted_at IS NULL FROM fact_booked_sales_lines
+)
+SELECT table_name, key_text, CASE WHEN bool_or(has_null) THEN 'null' ELSE 'duplicate' END AS reason, CAST(COUNT(*) AS BIGINT) AS row_count
+FROM k GROUP BY table_name, key_text HAVING bool_or(has_null) OR COUNT(*) > 1"""
+
+CUSTOMER_CONCENTRATION_TOP5_SQL = f"""WITH {_BASE},
+pc AS (SELECT rep_id, customer_id, CAST(SUM(revenue_amt) AS DECIMAL(24,2)) AS booked_sales_dollars FROM cl
+       WHERE booked_date BETWEEN {CAL_START} AND {CAL_END} AND rep_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY rep_id ORDER BY booked_sales_dollars DESC, customer_id) AS rk,
+             SUM(booked_sales_dollars) OVER (PARTITION BY rep_id) AS tot FROM pc)
+SELECT rep_id, CAST(rk AS INT) AS customer_rank, customer_id, booked_sales_dollars,
+       CASE WHEN tot = 0 THEN NULL ELSE CAST(booked_sales_dollars AS DOUBLE) / CAST(tot AS DOUBLE) END AS share
+FROM r WHERE rk <= 5"""
+
+LATE_ROW_RESTATEMENT_SQL = f"""WITH {_BASE},
+mon AS (SELECT DISTINCT month_start_date AS m, CAST(last_day(month_start_date) + INTERVAL 4 DAY AS TIMESTAMPTZ) AS close FROM cal),
+at_close AS (
+    SELECT mon.m, l.revenue_amt, l.booked_date,
+           row_number() OVER (PARTITION BY mon.m, l.order_line_id ORDER BY l.extracted_at DESC) AS rn
+    FROM mon JOIN fact_booked_sales_lines l ON l.extracted_at < mon.close
+),
+firsts AS (SELECT order_line_id, MIN(extracted_at) AS first_seen FROM fact_booked_sales_lines GROUP BY 1),
+a AS (SELECT m, SUM(revenue_amt) AS v FROM at_close WHERE rn = 1 AND CAST(date_trunc('month', booked_date) AS DATE) = m GROUP BY m),
+f AS (SELECT mon.m, SUM(cl.revenue_amt) AS v, COUNT(*) FILTER (WHERE fs.first_seen >= mon.close) AS late
+      FROM mon JOIN cl ON CAST(date_trunc('month', cl.booked_date) AS DATE) = mon.m JOIN firsts fs ON fs.order_line_id = cl.order_line_id GROUP BY mon.m)
+SELECT mon.m AS month_start_date, CAST(COALESCE(a.v, 0) AS DECIMAL(24,2)) AS booked_at_close, CAST(COALESCE(f.v, 0) AS DECIMAL(24,2)) AS booked_final,
+       CAST(COALESCE(f.v, 0) - COALESCE(a.v, 0) AS DECIMAL(24,2)) AS restated, CAST(COALESCE(f.late, 0) AS BIGINT) AS late_line_count
+FROM mon LEFT JOIN a ON a.m = mon.m LEFT JOIN f ON f.m = mon.m"""
+
+GOAL_PACING_SQL = f"""WITH {_BASE},
+g AS (SELECT DISTINCT rep_id, goal_amount FROM fact_rep_goals WHERE month_start_date = DATE '2026-03-01'),
+r AS (SELECT g.rep_id, g.goal_amount, s.hire_date FROM g JOIN dim_sales_rep s ON s.rep_id = g.rep_id),
+mtd AS (SELECT rep_id, SUM(revenue_amt) AS v FROM cl WHERE booked_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-16' GROUP BY 1),
+x AS (SELECT r.rep_id, r.goal_amount, r.hire_date, CAST(COALESCE(mtd.v, 0) AS DECIMAL(24,2)) AS mtd_booked,
+             CAST(ROUND(r.goal_amount * 11 / 22, 2) AS DECIMAL(24,2)) AS paced_goal
+      FROM r LEFT JOIN mtd ON mtd.rep_id = r.rep_id)
+SELECT rep_id, goal_amount, mtd_booked, 11 AS elapsed_days, 22 AS month_days, paced_goal,
+       CASE WHEN paced_goal = 0 THEN NULL ELSE CAST(mtd_booked AS DOUBLE) / CAST(paced_goal AS DOUBLE) END AS pacing_ratio,
+       CASE WHEN DATE '2026-03-01' < CAST(date_trunc('month', hire_date) AS DATE) THEN 'NA'
+            WHEN date_diff('day', hire_date, DATE '2026-03-01') < 180 THEN '1-New Hire'
+            WHEN goal_amount IS NULL THEN '6-No Monthly Goal'
+            WHEN {_ratio_at_least('mtd_booked', 'paced_goal', '1.00')} THEN '5-Exceeding Goal'
+            WHEN {_ratio_at_least('mtd_booked', 'paced_goal', '0.75')} THEN '4-Low Focus'
+            WHEN {_ratio_at_least('mtd_booked', 'paced_goal', '0.50')} THEN '3-Medium Focus'
+            ELSE '2-High Focus' END AS pacing_tier
+FROM x"""
+
+DRILL_THROUGH_ROWS_SQL = f"""WITH {_BASE}
+SELECT d.*, r.rep_name, b.branch_name, p.project_type, c.customer_name
+FROM daily d
+LEFT JOIN dim_sales_rep r ON r.rep_id = d.rep_id
+LEFT JOIN dim_branch b ON b.branch_id = d.home_branch_id
+LEFT JOIN dim_project_type p ON p.project_type_id = d.project_type_id
+LEFT JOIN dim_customer_account c ON c.customer_id = d.customer_id
+WHERE d.activity_date >= DATE '2026-03-01' AND d.activity_date < DATE '2026-04-01' AND d.home_branch_id = 1001"""
+
+NEW_HIRE_RAMP_SQL = f"""WITH {_TIERED},
+x AS (SELECT t.rep_id, t.month_start_date, t.booked_sales_dollars,
+             (year(t.month_start_date) * 12 + month(t.month_start_date)) - (year(r.hire_date) * 12 + month(r.hire_date)) AS tm
+      FROM tiered t JOIN dim_sales_rep r ON r.rep_id = t.rep_id WHERE r.hire_date >= DATE '2024-01-01')
+SELECT CAST(tm AS INT) AS tenure_month, CAST(COUNT(DISTINCT rep_id) AS BIGINT) AS rep_count,
+       CAST(SUM(booked_sales_dollars) AS DECIMAL(24,2)) AS booked_sales_dollars,
+       CAST(SUM(booked_sales_dollars) AS DOUBLE) / COUNT(DISTINCT rep_id) AS avg_booked_per_rep
+FROM x WHERE tm >= 0 GROUP BY tm"""
+
+BRANCH_GOAL_ATTAINMENT_SQL = f"""WITH {_TIERED},
+rb AS (SELECT rep_id, month_start_date, SUM(booked_sales_dollars) AS b FROM tiered GROUP BY 1, 2),
+gg AS (SELECT g.rep_id, g.month_start_date, g.goal_amount, s.home_branch_id FROM g1 g JOIN dim_sales_rep s ON s.rep_id = g.rep_id
+       WHERE g.goal_amount IS NOT NULL AND g.month_start_date IN (SELECT month_start_date FROM mon))
+SELECT gg.home_branch_id, gg.month_start_date, CAST(COUNT(*) AS BIGINT) AS reps_with_goal,
+       CAST(SUM(gg.goal_amount) AS DECIMAL(24,2)) AS goal_total, CAST(COALESCE(SUM(rb.b), 0) AS DECIMAL(24,2)) AS booked_total,
+       CASE WHEN SUM(gg.goal_amount) = 0 THEN NULL ELSE CAST(COALESCE(SUM(rb.b), 0) AS DOUBLE) / CAST(SUM(gg.goal_amount) AS DOUBLE) END AS attainment
+FROM gg LEFT JOIN rb ON rb.rep_id = gg.rep_id AND rb.month_start_date = gg.month_start_date
+GROUP BY gg.home_branch_id, gg.month_start_date"""
+
+REP_MULTI_BRANCH_REPORT_SQL = f"""WITH {_BASE},
+e AS (SELECT rep_id, home_branch_id, issued_date AS d FROM cq WHERE issued_date BETWEEN {CAL_START} AND {CAL_END}
+      UNION ALL SELECT rep_id, home_branch_id, booked_date FROM cl WHERE booked_date BETWEEN {CAL_START} AND {CAL_END}),
+e2 AS (SELECT * FROM e WHERE rep_id IS NOT NULL AND home_branch_id IS NOT NULL),
+agg AS (SELECT rep_id, COUNT(DISTINCT home_branch_id) AS n,
+               arg_min(home_branch_id, d * 100000 + 0) AS x FROM e2 GROUP BY 1),
+firsts AS (SELECT rep_id, home_branch_id AS fb FROM (SELECT *, row_number() OVER (PARTITION BY rep_id ORDER BY d, home_branch_id) rn FROM e2) WHERE rn = 1),
+lasts AS (SELECT rep_id, home_branch_id AS lb FROM (SELECT *, row_number() OVER (PARTITION BY rep_id ORDER BY d DESC, home_branch_id) rn FROM e2) WHERE rn = 1),
+cnt AS (SELECT rep_id, COUNT(DISTINCT home_branch_id) AS n FROM e2 GROUP BY 1)
+SELECT c.rep_id, CAST(c.n AS INT) AS branch_count, f.fb AS first_branch_id, l.lb AS last_branch_id, s.home_branch_id AS roster_branch_id
+FROM cnt c JOIN firsts f ON f.rep_id = c.rep_id JOIN lasts l ON l.rep_id = c.rep_id LEFT JOIN dim_sales_rep s ON s.rep_id = c.rep_id
+WHERE c.n > 1"""
+
 # Every (query name, statement) pair defined above.
 SQL_BY_QUERY: dict[str, str] = {
     "daily_fact": DAILY_FACT_SQL,
@@ -535,4 +687,14 @@ SQL_BY_QUERY: dict[str, str] = {
     "goal_coverage": GOAL_COVERAGE_SQL,
     "post_termination_activity": POST_TERMINATION_ACTIVITY_SQL,
     "rep_scorecard": REP_SCORECARD_SQL,
+    "weekly_fact": WEEKLY_FACT_SQL,
+    "booked_weekly_per_day": BOOKED_WEEKLY_PER_DAY_SQL,
+    "check_primary_keys": CHECK_PRIMARY_KEYS_SQL,
+    "customer_concentration_top5": CUSTOMER_CONCENTRATION_TOP5_SQL,
+    "late_row_restatement": LATE_ROW_RESTATEMENT_SQL,
+    "goal_pacing": GOAL_PACING_SQL,
+    "drill_through_rows": DRILL_THROUGH_ROWS_SQL,
+    "new_hire_ramp": NEW_HIRE_RAMP_SQL,
+    "branch_goal_attainment": BRANCH_GOAL_ATTAINMENT_SQL,
+    "rep_multi_branch_report": REP_MULTI_BRANCH_REPORT_SQL,
 }
