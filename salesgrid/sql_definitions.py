@@ -648,6 +648,45 @@ SELECT c.rep_id, CAST(c.n AS INT) AS branch_count, f.fb AS first_branch_id, l.lb
 FROM cnt c JOIN firsts f ON f.rep_id = c.rep_id JOIN lasts l ON l.rep_id = c.rep_id LEFT JOIN dim_sales_rep s ON s.rep_id = c.rep_id
 WHERE c.n > 1"""
 
+
+_NULL_KEY = "(rep_id IS NULL OR home_branch_id IS NULL OR operational_branch_id IS NULL OR project_type_id IS NULL OR customer_id IS NULL)"
+
+QUARANTINE_RAW_FACTS_SQL = f"""WITH {_BASE}
+SELECT 'fact_quote_events' AS table_name,
+       CASE WHEN issued_date IS NULL THEN 'null_date' WHEN {_NULL_KEY} THEN 'null_key'
+            WHEN customer_id NOT IN (SELECT customer_id FROM dim_customer_account WHERE customer_id IS NOT NULL) THEN 'unknown_customer'
+            WHEN project_type_id NOT IN (SELECT project_type_id FROM dim_project_type WHERE project_type_id IS NOT NULL) THEN 'unknown_project_type'
+            WHEN accepted_date < issued_date THEN 'accepted_before_issued' ELSE 'clean' END AS reason,
+       CAST(COUNT(*) AS BIGINT) AS row_count
+FROM cq GROUP BY 1, 2
+UNION ALL
+SELECT 'fact_booked_sales_lines',
+       CASE WHEN booked_date IS NULL THEN 'null_date' WHEN {_NULL_KEY} THEN 'null_key'
+            WHEN customer_id NOT IN (SELECT customer_id FROM dim_customer_account WHERE customer_id IS NOT NULL) THEN 'unknown_customer'
+            WHEN project_type_id NOT IN (SELECT project_type_id FROM dim_project_type WHERE project_type_id IS NOT NULL) THEN 'unknown_project_type'
+            ELSE 'clean' END,
+       CAST(COUNT(*) AS BIGINT)
+FROM cl GROUP BY 1, 2"""
+
+
+def _column_rules_sql() -> str:
+    from salesgrid.schemas import MAX_LENGTHS, NULLABLE_COLUMNS, RAW_SCHEMAS
+
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for field in schema.fields:
+            if (table, field.name) not in NULLABLE_COLUMNS:
+                parts.append(f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, 'not_null' AS rule, "
+                             f"CAST(COUNT(*) FILTER (WHERE {field.name} IS NULL) AS BIGINT) AS violation_count FROM {table}")
+            if field.name in MAX_LENGTHS:
+                n = MAX_LENGTHS[field.name]
+                parts.append(f"SELECT '{table}', '{field.name}', 'max_length_{n}', "
+                             f"CAST(COUNT(*) FILTER (WHERE length({field.name}) > {n}) AS BIGINT) FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_COLUMN_RULES_SQL = _column_rules_sql()
+
 # Every (query name, statement) pair defined above.
 SQL_BY_QUERY: dict[str, str] = {
     "daily_fact": DAILY_FACT_SQL,
@@ -697,4 +736,6 @@ SQL_BY_QUERY: dict[str, str] = {
     "new_hire_ramp": NEW_HIRE_RAMP_SQL,
     "branch_goal_attainment": BRANCH_GOAL_ATTAINMENT_SQL,
     "rep_multi_branch_report": REP_MULTI_BRANCH_REPORT_SQL,
+    "quarantine_raw_facts": QUARANTINE_RAW_FACTS_SQL,
+    "check_column_rules": CHECK_COLUMN_RULES_SQL,
 }
