@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesgrid.config import DEFAULT, Settings
+from salesgrid.config import DEFAULT, KEYS, Settings
 from salesgrid.operators import activity, calendar, tiers, timeseries, versions
 from salesgrid.sources.tables import Inputs
 
@@ -37,9 +37,20 @@ class SalesModel:
     def lines_now(self) -> DataFrame:
         return versions.current_lines(self.inputs.lines)
 
+    def lines_with(self, *columns: str) -> DataFrame:
+        """Current lines with only ``columns``: the log is pruned before the latest version is
+        chosen, so the scan reads just those columns plus the id and extract time."""
+        return versions.latest_versions(self.inputs.lines.select("order_line_id", *columns, "extracted_at"), "order_line_id")
+
+    def quotes_with(self, *columns: str) -> DataFrame:
+        """Current quotes with only ``columns`` (see ``lines_with``)."""
+        return versions.latest_versions(self.inputs.quotes.select("quote_id", *columns, "extracted_at"), "quote_id")
+
     @cached_property
     def daily(self) -> DataFrame:
-        return activity.daily_fact_from_current(self.quotes_now, self.lines_now)
+        # Line cost is never used by the facts, so it is not read.
+        booked = self.lines_with(*KEYS, "booked_date", "revenue_amt", "direct_margin_amt")
+        return activity.daily_fact_from_current(self.quotes_now, booked)
 
     @cached_property
     def dense(self) -> DataFrame:

@@ -224,7 +224,8 @@ def goal_pacing(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     from datetime import date
 
     m = _model(spark, folder)
-    return reports.goal_pacing(m.lines_now, m.inputs.goals, m.inputs.reps, as_of or date(2026, 3, 16), m.settings)
+    return reports.goal_pacing(m.lines_with("rep_id", "booked_date", "revenue_amt"), m.inputs.goals, m.inputs.reps,
+                               as_of or date(2026, 3, 16), m.settings)
 
 
 # ---------------------------------------------------------------- data quality
@@ -269,12 +270,12 @@ def house_account_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def quote_acceptance_lag(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.quote_acceptance_lag(m.quotes_now, m.settings)
+    return analytics.quote_acceptance_lag(m.quotes_with("project_type_id", "issued_date", "accepted_date"), m.settings)
 
 
 def customer_concentration_top5(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.customer_concentration_top5(m.lines_now, m.settings)
+    return analytics.customer_concentration_top5(m.lines_with("rep_id", "customer_id", "booked_date", "revenue_amt"), m.settings)
 
 
 def new_hire_ramp(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +285,9 @@ def new_hire_ramp(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_termination_activity(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.post_termination_activity(m.quotes_now, m.lines_now, m.inputs.reps)
+    return analytics.post_termination_activity(
+        m.quotes_with("rep_id", "issued_date"), m.lines_with("rep_id", "booked_date", "revenue_amt"), m.inputs.reps
+    )
 
 
 def goal_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,12 +297,15 @@ def goal_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def rep_multi_branch_report(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.rep_multi_branch_report(m.quotes_now, m.lines_now, m.inputs.reps, m.settings)
+    return analytics.rep_multi_branch_report(
+        m.quotes_with("rep_id", "home_branch_id", "issued_date"), m.lines_with("rep_id", "home_branch_id", "booked_date"),
+        m.inputs.reps, m.settings,
+    )
 
 
 def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.reconcile_facts(m.lines_now, m.daily, m.measures_fact, m.settings)
+    return analytics.reconcile_facts(m.lines_with("booked_date", "revenue_amt"), m.daily, m.measures_fact, m.settings)
 
 
 def late_row_restatement(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,12 +339,12 @@ def coaching_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.approx_distinct_customers(m.lines_now, m.settings)
+    return analytics.approx_distinct_customers(m.lines_with("rep_id", "customer_id", "booked_date"), m.settings)
 
 
 def approx_quote_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.approx_quote_amount_quantiles(m.quotes_now, m.settings)
+    return analytics.approx_quote_amount_quantiles(m.quotes_with("project_type_id", "issued_date", "quote_amount"), m.settings)
 
 
 def approx_attainment_percentiles(spark: SparkSession, folder: str) -> DataFrame:
