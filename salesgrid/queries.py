@@ -358,29 +358,29 @@ def approx_attainment_percentiles(spark: SparkSession, folder: str) -> DataFrame
 def merge_quote_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state quote table, built by merging the extract log batch by batch."""
     from salesgrid.plans.current_state import merge_log_in_batches
-    from salesgrid.session import new_work_dir
+    from salesgrid.session import state_dir
 
     m = _model(spark, folder)
-    return merge_log_in_batches(spark, m.inputs.quotes, "quote_id", new_work_dir(spark, "current-quotes"))
+    return merge_log_in_batches(spark, m.inputs.quotes, "quote_id", state_dir(spark, folder, "current-quotes"))
 
 
 def merge_booked_line_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state booked-line table, built by merging line versions batch by batch."""
     from salesgrid.plans.current_state import merge_log_in_batches
-    from salesgrid.session import new_work_dir
+    from salesgrid.session import state_dir
 
     m = _model(spark, folder)
-    return merge_log_in_batches(spark, m.inputs.lines, "order_line_id", new_work_dir(spark, "current-lines"))
+    return merge_log_in_batches(spark, m.inputs.lines, "order_line_id", state_dir(spark, folder, "current-lines"))
 
 
 def incremental_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Daily fact maintained run by run from the extract logs, one run per month of extracts."""
     from salesgrid.plans.current_state import extract_day_range, month_ends
     from salesgrid.plans.incremental import daily_fact_maintainer, run_nightly
-    from salesgrid.session import new_work_dir
+    from salesgrid.session import state_dir
 
     m = _model(spark, folder)
-    root = new_work_dir(spark, "incremental-daily")
+    root = state_dir(spark, folder, "incremental-daily")
     days = [extract_day_range(m.inputs.quotes), extract_day_range(m.inputs.lines)]
     days = [d for d in days if d is not None]
     if days:
@@ -395,10 +395,10 @@ def incremental_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_activity_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh: publish the daily and tiered monthly facts together; one summary row each."""
     from salesgrid.plans.refresh import refresh_activity_facts as refresh
-    from salesgrid.session import shared_root
+    from salesgrid.session import state_dir
 
     m = _model(spark, folder)
-    return refresh(spark, m.inputs, f"{shared_root(spark).rstrip('/')}/warehouse", m.settings)
+    return refresh(spark, m.inputs, state_dir(spark, folder, "facts"), m.settings)
 
 
 def quarantine_raw_facts(spark: SparkSession, folder: str) -> DataFrame:

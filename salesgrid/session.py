@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -60,6 +61,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def state_dir(spark: SparkSession, folder: str, purpose: str) -> str:
+    """The folder in which a job keeps its state for one input folder, the same in every session.
+
+    It lies under ``spark.salesgrid.state.dir`` if that is set, else under ``spark.checkpoint.dir``. Only
+    a local session with neither gets a private folder that ends with it.
+    """
+    conf = spark.sparkContext.getConf()
+    base = conf.get("spark.salesgrid.state.dir") or conf.get("spark.checkpoint.dir") or shared_root(spark)
+    return f"{base.rstrip('/')}/salesgrid-state/{purpose}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can open a local path; other schemes are returned unchanged."""
     if path.startswith("file://"):

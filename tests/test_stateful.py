@@ -5,13 +5,16 @@ from __future__ import annotations
 
 import uuid
 
-from conftest import line, make_inputs, quote
+import pytest
+from conftest import data_dir, line, make_inputs, quote
 
 from salesgrid.operators import activity
 from salesgrid.operators.versions import latest_versions, merge_versions
 from salesgrid.plans import incremental as inc
-from salesgrid.plans.store import SnapshotStore
-from salesgrid.session import new_work_dir
+from salesgrid import queries as Q
+from salesgrid.plans.current_state import merge_log_in_batches
+from salesgrid.plans.store import MARKERS, ConflictError, SnapshotStore
+from salesgrid.session import new_work_dir, state_dir
 
 
 def same_rows(a, b) -> bool:
@@ -76,3 +79,57 @@ def test_snapshot_readers_see_only_committed_versions(spark):
         # not committed: a stopped run
     assert store.read("t").count() == 3
     assert store.latest()[1]["n"] == 3
+
+
+def test_rows_extracted_later_on_an_applied_day_are_merged(spark):
+    root = new_work_dir(spark, "test-same-day")
+    night = quote(1, "2025-03-10", extracted="2025-03-11 02:00:00")
+    evening = quote(2, "2025-03-10", extracted="2025-03-11 20:00:00")
+    merge_log_in_batches(spark, make_inputs(spark, quotes=[night]).quotes, "quote_id", f"{root}/merged")
+    both = make_inputs(spark, quotes=[night, evening])
+    assert merge_log_in_batches(spark, both.quotes, "quote_id", f"{root}/merged").count() == 2
+
+    from datetime import date
+
+    day = date(2025, 3, 11)
+    inc.run_nightly(spark, f"{root}/daily", make_inputs(spark, quotes=[night]).quotes, both.lines, day)
+    inc.run_nightly(spark, f"{root}/daily", both.quotes, both.lines, day)
+    assert same_rows(inc.daily_fact_maintainer(spark, f"{root}/daily").result(), activity.daily_fact(both.quotes, both.lines))
+
+
+def test_overlapping_runs_cannot_both_commit(spark):
+    store = SnapshotStore(spark, new_work_dir(spark, "test-conflict"))
+    with store.transaction() as slow, store.transaction() as fast:
+        fast.write("t", spark.range(5))
+        slow.write("t", spark.range(2))
+        fast.commit()
+        with pytest.raises(ConflictError):
+            slow.commit()
+    assert store.read("t").count() == 5
+
+
+def test_a_half_written_marker_is_not_seen(spark):
+    root = new_work_dir(spark, "test-marker")
+    store = SnapshotStore(spark, root)
+    with store.transaction() as tx:
+        tx.write("t", spark.range(4))
+        tx.commit()
+    fs, path = store._fs(f"{root}/{MARKERS}/.000000000002-stopped")
+    fs.create(path, False).close()  # what a run leaves that stops while it fills its marker
+    assert store.read("t").count() == 4
+    with store.transaction() as tx:
+        tx.write("t", spark.range(6))
+        tx.commit()
+    assert store.read("t").count() == 6
+
+
+def test_merged_tables_equal_latest_versions_and_are_found_again(spark):
+    folder = data_dir("sf0.001")
+    for job, purpose, table, key in ((Q.merge_quote_snapshots, "current-quotes", "fact_quote_events", "quote_id"),
+                                     (Q.merge_booked_line_corrections, "current-lines", "fact_booked_sales_lines", "order_line_id")):
+        merged = job(spark, folder)
+        assert same_rows(merged, latest_versions(spark.read.parquet(f"{folder}/{table}.parquet"), key).select(*merged.columns))
+        store = SnapshotStore(spark, state_dir(spark, folder, purpose))
+        version = store.latest()
+        job(spark, folder)
+        assert store.latest() == version  # nothing new, so nothing is written
