@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -31,7 +32,7 @@ SPACE = "▁"
 CHUNK = re.compile(" [ ]*[^ ]+| +$")
 #: Letters and other characters, each with the spaces before them.
 RUN = regex.compile(r" *\p{L}+| *[^\p{L} ]+| +")
-REMEMBERED_CHUNKS = 1_500_000
+REMEMBERED_CHUNKS = 900_000
 REMEMBERED_PAIRS = 1_000_000
 
 
@@ -54,9 +55,10 @@ class PieceCodec(dict):
         self.runs_apart = all(map(RUN.fullmatch, self.ids))  # then no piece reaches from one run into the next
         self.runs: dict[str, bytes] = {}
         self.unknown = read.unk_id()
-        self.written = [b"" if i in special else read.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+        written = [b"" if i in special else read.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for byte, i in self.bytes.items():
-            self.written[i] = bytes([byte])
+            written[i] = bytes([byte])
+        self.written = pa.array(written, pa.large_binary())
         self.stable: dict[str, dict[str, bool]] = defaultdict(dict)
         self.pairs = 0
 
@@ -125,22 +127,26 @@ class PieceCodec(dict):
         return pieces[::-1]
 
     def __missing__(self, chunk: str) -> bytes:
-        runs = RUN.findall(" " + chunk) if self.runs_apart else [" " + chunk]
-        ids = b"".join(self.runs.get(run) or self._ids(run) for run in runs)
+        first, *runs = RUN.findall(" " + chunk) if self.runs_apart else [" " + chunk]
+        ids = (runs and self.get(first[1:])) or self._ids(first)
+        if runs:
+            if len(first) <= 4 * self.longest:
+                self[first[1:]] = ids  # the chunk up to its first mark is often a word that comes alone too
+            ids += b"".join(self.runs.get(run) or self._ids(run, self.runs) for run in runs)
         if len(chunk) <= 4 * self.longest:
             self[chunk] = ids
         return ids
 
-    def _ids(self, run: str) -> bytes:
+    def _ids(self, run: str, known: dict[str, bytes] | None = None) -> bytes:
         found = array("i")
         for piece in self.stream(run):
-            if (known := self.ids.get(piece)) is not None:
-                found.append(known)
+            if (number := self.ids.get(piece)) is not None:
+                found.append(number)
             else:
                 found.extend(self.bytes.get(b, self.unknown) for b in piece.encode())
         ids = found.tobytes()
-        if len(run) <= 4 * self.longest:
-            self.runs[run] = ids
+        if known is not None and len(run) <= 4 * self.longest:
+            known[run] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -154,8 +160,14 @@ class PieceCodec(dict):
         chunks = text.split(" ") if single else [c[1:] for c in CHUNK.findall(" " + text)]
         return b"".join(map(self.__getitem__, chunks))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, lists: pa.ListArray) -> list[str | None]:
+        """Text of each list of ids; the pieces of all lists are put together at once."""
+        pieces = self.written.take(lists.flatten())
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        at = np.concatenate([[0], np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64)])[np.append(0, ends)]
+        whole = b"".join(pieces.buffers()[2:])[:at[-1]] if len(pieces) else b""
+        texts = [whole[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(at[:-1], at[1:])]
+        return [text if known else None for text, known in zip(texts, lists.is_valid().to_pylist())]
 
 
 @lru_cache(maxsize=1)
@@ -191,6 +203,6 @@ def decode(ids: Column, model: Broadcast) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_of(model.value)
         for lists in batches:
-            yield pa.array([codec.decode(x.values.to_pylist()) if x.is_valid else None for x in lists], pa.string())
+            yield pa.array(codec.decode(lists), pa.string())
 
     return decoded(ids)

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -142,7 +143,7 @@ def test_piece_codec_equals_the_library():
     for text in texts:
         ids = np.frombuffer(codec.encode(text), np.int32).tolist()
         assert ids == library.encode(text)
-        assert codec.decode(ids) == text
+        assert codec.decode(pa.array([None, ids, ids], pa.list_(pa.int32()))) == [None, text, text]
 
 
 @pytest.mark.parametrize("score, label", [(score_toxicity, "toxic"), (score_quality_by_attention, "quality")])
