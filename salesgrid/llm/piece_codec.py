@@ -32,7 +32,7 @@ SPACE = "▁"
 CHUNK = re.compile(" [ ]*[^ ]+| +$")
 #: Letters and other characters, each with the spaces before them.
 RUN = regex.compile(r" *\p{L}+| *[^\p{L} ]+| +")
-REMEMBERED_CHUNKS = 900_000
+REMEMBERED_CHUNKS = 600_000
 REMEMBERED_PAIRS = 1_000_000
 
 
