@@ -300,16 +300,31 @@ def _close_of(month: date, lag_days: int) -> str:
 
 
 def rep_rank_within_branch(scorecard: DataFrame, reps: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Outside reps ranked by goal attainment within their roster branch and month."""
+    """Outside reps ranked by goal attainment within their roster branch and month.
+
+    Equal attainments are counted first. The counts are then added up within bands of one percent and over
+    the bands, so no task has to hold all reps of a branch.
+    """
     roster = reps.where(
         (F.col("job_family_grouping") == F.lit(settings.outside_family)) & F.col("home_branch_id").isNotNull()
     ).select("rep_id", "home_branch_id")
     rows = scorecard.where((F.col("termination_repress") == 0) & F.col("attainment").isNotNull()).join(roster, "rep_id", "inner")
-    cell = Window.partitionBy("home_branch_id", "month_start_date")
-    return rows.select(
-        "home_branch_id", "month_start_date", "rep_id", "attainment",
-        F.rank().over(cell.orderBy(F.col("attainment").desc())).cast("int").alias("attainment_rank"),
-        F.count(F.lit(1)).over(cell).cast("int").alias("reps_ranked"),
+    cell = ["home_branch_id", "month_start_date"]
+    equal = rows.groupBy(*cell, "attainment").agg(F.count(F.lit(1)).alias("_equal")).withColumn("_band", F.floor(F.col("attainment") * 100))
+    bands = equal.groupBy(*cell, "_band").agg(F.sum("_equal").alias("_in_band"))
+
+    def above(count: str, value: str, *group: str):
+        better = Window.partitionBy(*group).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(count).over(better), F.lit(0))
+
+    bands = bands.select(
+        *cell, "_band", above("_in_band", "_band", *cell).alias("_above_band"), F.sum("_in_band").over(Window.partitionBy(*cell)).alias("_all")
+    )
+    ranks = equal.withColumn("_above", above("_equal", "attainment", *cell, "_band")).join(bands, [*cell, "_band"])
+    return rows.join(ranks, [*cell, "attainment"]).select(
+        *cell, "rep_id", "attainment",
+        (F.col("_above_band") + F.col("_above") + 1).cast("int").alias("attainment_rank"),
+        F.col("_all").cast("int").alias("reps_ranked"),
     )
 
 
@@ -380,13 +395,16 @@ def coaching_candidates(status: DataFrame, labels: DataFrame, goals: DataFrame,
     )
 
 
-def approx_distinct_customers(lines_now: DataFrame, settings: Settings = DEFAULT, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per rep and month (NULL customers ignored)."""
+def approx_distinct_customers(lines_now: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Distinct customers per rep and month (NULL customers ignored).
+
+    Counted exactly: most reps have fewer customers in a month than a sketch has bytes.
+    """
     rows = lines_now.where(
         F.col("booked_date").between(F.lit(settings.calendar_start), F.lit(settings.calendar_end)) & F.col("rep_id").isNotNull()
     )
     return rows.groupBy("rep_id", F.trunc("booked_date", "month").alias("month_start_date")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("distinct_customers_approx")
+        F.count_distinct("customer_id").cast("long").alias("distinct_customers_approx")
     )
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from salesgrid.config import COMPARED, DEFAULT, KEYS, MEASURES, Settings
 from salesgrid.functions import dates as D
 from salesgrid.operators.calendar import month_list, week_list
-from salesgrid.schemas import FACT_MONEY
+from salesgrid.schemas import FACT_MONEY, TOTAL_MONEY
 
 
 @dataclass(frozen=True)
@@ -45,12 +45,12 @@ MONTH = Grain("month_start_date", D.month_start, "_prior_month", "_last3months",
 WEEK = Grain("week_start_date", D.week_start, "_prior_week", "_last3weeks", "_last12weeks")
 
 
-def _zero(measure: str) -> Column:
-    return F.lit(0).cast("long") if measure.endswith("_count") else F.lit(0).cast(FACT_MONEY)
+def _typed(measure: str, value: Column, money=FACT_MONEY) -> Column:
+    return value.cast("long") if measure.endswith("_count") else value.cast(money)
 
 
-def _typed(measure: str, value: Column) -> Column:
-    return value.cast("long") if measure.endswith("_count") else value.cast(FACT_MONEY)
+def _zero(measure: str, money=FACT_MONEY) -> Column:
+    return _typed(measure, F.lit(0), money)
 
 
 def in_calendar(daily: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -71,8 +71,12 @@ def series_periods(daily: DataFrame, grain: Grain, settings: Settings = DEFAULT)
         .groupBy(*KEYS, period)
         .agg(*sums)
     )
+    return _by_period(sparse, KEYS, grain)
+
+
+def _by_period(sums: DataFrame, keys: list[str], grain: Grain) -> DataFrame:
     entry = F.struct(F.col(grain.period_col), F.struct(*MEASURES))
-    return sparse.groupBy(*KEYS).agg(F.map_from_entries(F.collect_list(entry)).alias("by_period"))
+    return sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("by_period"))
 
 
 def dense_from_series(series: DataFrame, grain: Grain, periods: list[date], keep: list[str] | None = None) -> DataFrame:
@@ -93,19 +97,40 @@ def dense_from_series(series: DataFrame, grain: Grain, periods: list[date], keep
         F.when(F.col("_null_key"), _zero(m)).otherwise(F.coalesce(_typed(m, F.col("by_period")[F.col(p)][m]), _zero(m))).alias(m)
         for m in MEASURES
     ]
-    dense = grid.select(*KEYS, *keep, p, *values)
-
-    w = Window.partitionBy(*KEYS).orderBy(p)
-    comparisons = []
-    for m in COMPARED:
-        comparisons.append(F.coalesce(F.lag(m, 1).over(w), _zero(m)).alias(m + grain.prior_suffix))
-    for m in COMPARED:
-        comparisons.append(_typed(m, F.coalesce(F.sum(m).over(w.rowsBetween(-3, -1)), _zero(m))).alias(m + grain.last3_suffix))
-    comparisons.append(
-        _typed("booked_sales_dollars", F.coalesce(F.sum("booked_sales_dollars").over(w.rowsBetween(-12, -1)), _zero("booked_sales_dollars")))
-        .alias("booked_sales_dollars" + grain.last12_suffix)
+    return grid.select(*KEYS, *keep, p, *values).select(*KEYS, p, *MEASURES, *_comparisons(KEYS, grain), *keep)
+
+
+def _comparisons(keys: list[str], grain: Grain, money=FACT_MONEY) -> list[Column]:
+    """Prior-period and trailing columns over the dense rows of each combination of ``keys``."""
+    w = Window.partitionBy(*keys).orderBy(grain.period_col)
+
+    def trailing(m: str, periods: int) -> Column:
+        return _typed(m, F.coalesce(F.sum(m).over(w.rowsBetween(-periods, -1)), _zero(m, money)), money)
+
+    return [
+        *[F.coalesce(F.lag(m, 1).over(w), _zero(m, money)).alias(m + grain.prior_suffix) for m in COMPARED],
+        *[trailing(m, 3).alias(m + grain.last3_suffix) for m in COMPARED],
+        trailing("booked_sales_dollars", 12).alias("booked_sales_dollars" + grain.last12_suffix),
+    ]
+
+
+def dense_totals(events: DataFrame, by: list[str], grain: Grain = MONTH, settings: Settings = DEFAULT) -> DataFrame:
+    """The dense fact summed over all series that agree in the ``by`` columns.
+
+    Prior-period and trailing values are sums as well, so events are summed to ``by`` and period first and the
+    grid is made of those few rows instead of every series. A series with a NULL key adds zeros, but still
+    makes its ``by`` values appear.
+    """
+    p, periods = grain.period_col, month_list(settings) if grain is MONTH else week_list(settings)
+    all_keys = F.lit(True)
+    for k in KEYS:
+        all_keys = all_keys & F.col(k).isNotNull()
+    sums = in_calendar(events, settings).groupBy(*by, grain.to_period(F.col("activity_date")).alias(p)).agg(
+        *[F.sum(F.when(all_keys, F.col(m))).alias(m) for m in MEASURES]
     )
-    return dense.select(*KEYS, p, *MEASURES, *comparisons, *keep)
+    grid = _by_period(sums, by, grain).select(*by, F.explode(F.array(*[F.lit(d) for d in periods])).alias(p), "by_period")
+    values = [F.coalesce(_typed(m, F.col("by_period")[F.col(p)][m], TOTAL_MONEY), _zero(m, TOTAL_MONEY)).alias(m) for m in MEASURES]
+    return grid.select(*by, p, *values).select(*by, p, *MEASURES, *_comparisons(by, grain, TOTAL_MONEY))
 
 
 def dense_monthly(daily: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesgrid.config import DEFAULT, KEYS, Settings
 from salesgrid.operators import activity, calendar, tiers, timeseries, versions
@@ -65,6 +66,19 @@ class SalesModel:
         """
         return self.dense
 
+    def totals(self, *by: str, quote_money: bool = False, grain: timeseries.Grain = timeseries.MONTH) -> DataFrame:
+        """The dense fact summed to the ``by`` columns and period, without building the dense fact.
+
+        Quote amounts are read, and returned, only with ``quote_money``.
+        """
+        quotes = self.quotes_now
+        if not quote_money:
+            absent = F.lit(None).cast("decimal(12,2)")
+            quotes = self.quotes_with(*KEYS, "issued_date", "accepted_date").select("*", absent.alias("quote_amount"), absent.alias("quote_direct_margin"))
+        lines = self.lines_with(*KEYS, "booked_date", "revenue_amt", "direct_margin_amt")
+        found = timeseries.dense_totals(activity.events(quotes, lines), list(by), grain, self.settings)
+        return found if quote_money else found.drop(*[c for c in found.columns if c.startswith(("issued_quote_dollars", "issued_quote_direct_margin"))])
+
     @cached_property
     def monthly(self) -> DataFrame:
         return timeseries.with_goal_flag(self.dense, self.inputs.goals)

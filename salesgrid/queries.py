@@ -15,8 +15,9 @@ from salesgrid.config import DEFAULT, KEYS
 from salesgrid.operators import calendar as cal
 from salesgrid.operators import analytics, kpis, measures, quality, reports, tiers
 from salesgrid.operators import timeseries as ts
+from salesgrid.plans import refresh
 from salesgrid.plans.model import SalesModel
-from salesgrid.session import ensure_utc
+from salesgrid.session import ensure_utc, new_work_dir, state_dir
 from salesgrid.sources.tables import read_table
 
 
@@ -29,8 +30,8 @@ def _model(spark: SparkSession, folder: str) -> SalesModel:
 
 
 def daily_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Sparse daily fact: one row per series and activity day of current quotes and lines."""
-    return _model(spark, folder).daily
+    """Sparse daily fact, one row per series and activity day of current quotes and lines, written as a table."""
+    return refresh.publish(spark, state_dir(spark, folder, "daily-fact"), refresh.write_daily, _model(spark, folder).daily)
 
 
 def monthly_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,24 +73,24 @@ def rep_month_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tiered_monthly_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The final 27-column monthly fact."""
-    return _model(spark, folder).tiered
+    """The final 27-column monthly fact, written as a table."""
+    return refresh.publish(spark, state_dir(spark, folder, "monthly-fact"), refresh.write_monthly, _model(spark, folder).tiered)
 
 
 # ---------------------------------------------------------------- KPI queries
 
 
 def kpi_booked_vs_prior(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.booked_vs_prior(_model(spark, folder).measures_fact)
+    return kpis.booked_vs_prior(_model(spark, folder).totals("home_branch_id"))
 
 
 def kpi_closed_rate(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return kpis.closed_rate(m.measures_fact, m.inputs.reps, m.settings)
+    return kpis.closed_rate(m.totals("rep_id"), m.inputs.reps, m.settings)
 
 
 def kpi_direct_margin(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.direct_margin(_model(spark, folder).measures_fact)
+    return kpis.direct_margin(_model(spark, folder).totals("home_branch_id"))
 
 
 def kpi_quotes_per_working_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +105,7 @@ def kpi_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_building_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return kpis.building_type_mix(m.measures_fact, m.inputs.project_types)
+    return kpis.building_type_mix(m.totals("project_type_id", quote_money=True), m.inputs.project_types)
 
 
 def kpi_trailing_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +123,7 @@ def active_rep_headcount(spark: SparkSession, folder: str) -> DataFrame:
 
 def _branch_cells(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return measures.branch_matrix(m.measures_fact, m.settings)
+    return measures.branch_matrix(m.totals("home_branch_id", "rep_id"), m.settings)
 
 
 def measure_booked_dollars(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,18 +160,19 @@ def measure_quotes_per_rep_per_day(spark: SparkSession, folder: str) -> DataFram
 
 def evaluate_measures_matrix(spark: SparkSession, folder: str, project_type_ids: list[int] | None = None) -> DataFrame:
     m = _model(spark, folder)
-    return measures.region_matrix(m.measures_fact, m.inputs.branches, m.settings, project_type_ids)
+    return measures.region_matrix(m.totals("home_branch_id", "rep_id", "project_type_id"), m.inputs.branches, m.settings, project_type_ids)
 
 
 def booked_weekly_per_day(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return measures.booked_weekly_per_day(m.weekly, m.settings)
+    return measures.booked_weekly_per_day(m.totals("home_branch_id", grain=ts.WEEK), m.settings)
 
 
 def measure_drill_through_booked(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return measures.drill_through_booked(
-        measures.branch_matrix(m.measures_fact, m.settings), measures.booked_weekly_per_day(m.weekly, m.settings)
+        measures.branch_matrix(m.totals("home_branch_id", "rep_id"), m.settings),
+        measures.booked_weekly_per_day(m.totals("home_branch_id", grain=ts.WEEK), m.settings),
     )
 
 
@@ -193,13 +195,13 @@ def holiday_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def org_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals at branch, region and company level, house account included."""
     m = _model(spark, folder)
-    return reports.org_rollup(m.measures_fact, m.inputs.branches)
+    return reports.org_rollup(m.totals("home_branch_id"), m.inputs.branches)
 
 
 def secure_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per-viewer monthly totals over the branches each viewer is granted."""
     m = _model(spark, folder)
-    return reports.secure_rows(m.measures_fact, read_table(spark, folder, "branch_access"))
+    return reports.secure_rows(m.totals("home_branch_id", quote_money=True), read_table(spark, folder, "branch_access"))
 
 
 def scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,12 +262,12 @@ def rep_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def branch_rank_by_booked(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.branch_rank_by_booked(_model(spark, folder).measures_fact)
+    return analytics.branch_rank_by_booked(_model(spark, folder).totals("home_branch_id"))
 
 
 def house_account_share(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.house_account_share(m.measures_fact, m.settings)
+    return analytics.house_account_share(m.totals("home_branch_id", "rep_id"), m.settings)
 
 
 def quote_acceptance_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,7 +360,6 @@ def approx_attainment_percentiles(spark: SparkSession, folder: str) -> DataFrame
 def merge_quote_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state quote table, built by merging the extract log batch by batch."""
     from salesgrid.plans.current_state import merge_log_in_batches
-    from salesgrid.session import state_dir
 
     m = _model(spark, folder)
     return merge_log_in_batches(spark, m.inputs.quotes, "quote_id", state_dir(spark, folder, "current-quotes"))
@@ -367,7 +368,6 @@ def merge_quote_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def merge_booked_line_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state booked-line table, built by merging line versions batch by batch."""
     from salesgrid.plans.current_state import merge_log_in_batches
-    from salesgrid.session import state_dir
 
     m = _model(spark, folder)
     return merge_log_in_batches(spark, m.inputs.lines, "order_line_id", state_dir(spark, folder, "current-lines"))
@@ -377,7 +377,6 @@ def incremental_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Daily fact maintained run by run from the extract logs, one run per month of extracts."""
     from salesgrid.plans.current_state import extract_day_range, month_ends
     from salesgrid.plans.incremental import daily_fact_maintainer, run_nightly
-    from salesgrid.session import state_dir
 
     m = _model(spark, folder)
     root = state_dir(spark, folder, "incremental-daily")
@@ -394,17 +393,13 @@ def incremental_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_activity_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh: publish the daily and tiered monthly facts together; one summary row each."""
-    from salesgrid.plans.refresh import refresh_activity_facts as refresh
-    from salesgrid.session import state_dir
-
     m = _model(spark, folder)
-    return refresh(spark, m.inputs, state_dir(spark, folder, "facts"), m.settings)
+    return refresh.refresh_activity_facts(spark, m.inputs, state_dir(spark, folder, "facts"), m.settings)
 
 
 def quarantine_raw_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Split current quotes and lines into clean and quarantined rows, write both, count each."""
     from salesgrid.plans.quarantine import quarantine
-    from salesgrid.session import new_work_dir
 
     m = _model(spark, folder)
     return quarantine(spark, m.quotes_now, m.lines_now, m.inputs.customers, m.inputs.project_types,
@@ -416,7 +411,7 @@ def predict_quote_acceptance(spark: SparkSession, folder: str) -> DataFrame:
     from salesgrid.operators.acceptance_model import predict_quote_acceptance as predict
 
     m = _model(spark, folder)
-    return predict(m.quotes_now, m.inputs.customers, m.inputs.reps)
+    return predict(m.inputs.quotes, m.inputs.customers, m.inputs.reps)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "KEYS", "DEFAULT"}]
