@@ -73,7 +73,7 @@ def near(differing: np.ndarray, max_bits: int) -> np.ndarray:
     """Whether each XOR of two fingerprints passes the count of shared bytes and then the count of bits."""
     shared = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(1)
     passed = shared >= 8 - max_bits
-    passed[passed] = np.bitwise_count(differing[passed]) <= max_bits
+    passed[passed] = np.bitwise_count(differing.view(np.uint64)[passed]) <= max_bits
     return passed
 
 

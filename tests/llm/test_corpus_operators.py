@@ -53,15 +53,20 @@ def test_index_covers_all_position_sets(shared):
 def test_near_links_match_brute_force(spark, monkeypatch):
     import salesgrid.llm.simhash as module
 
+    def bits_apart(a, b):
+        return ((a ^ b) % 2**64).bit_count()
+
     rng = random.Random(2)
-    centres = [rng.getrandbits(63) for _ in range(40)]
-    values = sorted({c ^ sum(1 << b for b in rng.sample(range(63), rng.randrange(6))) for c in centres for _ in range(8)})
-    pairs = [(a, b) for i, a in enumerate(values) for b in values[i + 1:] if (a ^ b).bit_count() <= 4]
+    centres = [rng.getrandbits(64) for _ in range(40)]
+    unsigned = {c ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(6))) for c in centres for _ in range(8)}
+    unsigned |= {c ^ 1 << 63 for c in centres}  # the sign bit of the stored number differs
+    values = sorted(v - 2**64 if v >> 63 else v for v in unsigned)
+    pairs = [(a, b) for i, a in enumerate(values) for b in values[i + 1:] if bits_apart(a, b) <= 4]
     frame = spark.createDataFrame([(v,) for v in values], "fingerprint bigint")
     for rows in (20_000, 3):  # whole entries, and entries cut into blocks
         monkeypatch.setattr(module, "ENTRY_ROWS", rows)
         links = [tuple(r) for r in near_links(frame, 4).collect()]
-        assert all((a ^ b).bit_count() <= 4 for a, b in links)
+        assert all(bits_apart(a, b) <= 4 for a, b in links)
         assert groups_of(values, links) == groups_of(values, pairs)
 
 
