@@ -1,22 +1,23 @@
 """Toxicity scores by the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words and word beginnings that tell toxic examples from others (by the
-chi-square test), so that inflected forms of a slur count as one term. The nearest examples by cosine are
-found exactly in an inverted index whose postings are cut into blocks of examples: the largest weight of
-each term in a block bounds every cosine in it, blocks are read in order of that bound, and reading stops
-when no block left can reach the nearest ones found. Each neighbour votes for its label with its
+Texts are TF-IDF vectors over all words and word beginnings of the examples, so that inflected forms of a
+slur count as one term; terms that tell toxic examples from others weigh more. The nearest examples by
+cosine are found exactly in an inverted index whose postings are cut into blocks of examples. Terms are read
+from the weightiest on. The largest weight of each unread term in a block bounds what it can still add to a
+cosine there, and reading stops when few examples can be among the nearest; their cosines are then computed
+in full. Each neighbour votes for its label with its
 similarity, and a logistic curve fitted to the examples' own leave-one-out votes turns the share into a
 probability.
 
-Defined results for odd rows: a text without any telling term (null and empty ones too) has no
+Defined results for odd rows: a text without any term of an example (null and empty ones too) has no
 neighbours and gets the probability of such examples. Without labelled examples every score is 0.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,14 @@ from salesgrid.llm.labelled import is_held_out, labelled_sample
 
 FOLDS, HELD_OUT = 4, 2
 MAX_EXAMPLES = 12_000
-MAX_TERMS = 500
-MIN_EXAMPLES_OF_TERM = 8
-MIN_CHI_SQUARE = 40.0
+SMOOTHING = 4.0
+LEAST_WEIGHT = 0.01
 NEIGHBOURS = 15
-BLOCK = 128
+BLOCK = 512
+#: Terms are read in groups, from those in few examples on; a group ends at this share of all examples.
+SHARES = (1 / 256, 1 / 64, 1 / 16, 1 / 4, 1)
+FEW = 4
+REMEMBERED = 200_000
 STEMS = (4, 5)
 #: Lowers ASCII letters and turns other ASCII characters but digits into spaces.
 LETTERS = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
@@ -46,86 +50,132 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEMS if len(word) >= n)]
 
 
-def telling_terms(sample: DataFrame) -> list[tuple[str, int]]:
-    """Up to ``MAX_TERMS`` terms that depend most on the label, with the number of examples that hold them."""
+def terms_of_examples(sample: DataFrame) -> pa.Table:
+    """Each ``term`` of the examples with the number of them that hold it (``n``) and of the toxic ones among these (``a``)."""
 
     @F.arrow_udf("array<string>")
     def terms(texts: pa.Array) -> pa.Array:
         return pa.array([list({t for w in set(words_of(x)) for t in terms_of(w)}) for x in texts.to_pylist()], pa.list_(pa.string()))
 
-    ones, rows = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     counted = sample.select("label", F.explode(terms("text")).alias("term")).groupBy("term").agg(
         F.sum("label").alias("a"), F.count("*").alias("n"))
-    # of the 2 x 2 table: examples with the term (n, of them a toxic) against all (rows, of them ones toxic)
-    apart = F.col("a") * F.lit(float(rows)) - F.col("n") * F.lit(float(ones))
-    chi = apart * apart * rows / (F.col("n") * (rows - F.col("n")) * float(max(1, ones * (rows - ones))))
-    best = counted.filter((F.col("n") >= MIN_EXAMPLES_OF_TERM) & (F.col("n") < rows)).withColumn("chi", chi)
-    best = best.filter(F.col("chi") >= MIN_CHI_SQUARE).orderBy(F.desc("chi"), "term").limit(MAX_TERMS)
-    return [(r.term, r.n) for r in best.collect()]
+    return counted.toArrow().sort_by("term")
+
+
+def term_weights(n: np.ndarray, a: np.ndarray, rows: int, ones: int) -> np.ndarray:
+    """Inverse document frequency times how far the label's odds among a term's examples are from those of all.
+
+    The odds are smoothed by ``SMOOTHING`` examples of the usual mix, so a term seen a few times only counts
+    a little and none is left out.
+    """
+    usual = (ones + 0.5) / (rows + 1)
+    odds = (a + SMOOTHING * usual) / (n - a + SMOOTHING * (1 - usual))
+    return (np.log((1 + rows) / (1 + n)) + 1) * (LEAST_WEIGHT + np.abs(np.log(odds * (1 - usual) / usual)))
+
+
+class TermsOfWords(dict):
+    """Numbers of the known terms of each word, remembered for up to ``REMEMBERED`` words."""
+
+    def __init__(self, number: dict[str, int]) -> None:
+        super().__init__()
+        self.number = number
+
+    def __missing__(self, word: str) -> list[int]:
+        found = [self.number[t] for t in terms_of(word) if t in self.number]
+        if len(self) < REMEMBERED:
+            self[word] = found
+        return found
 
 
 @dataclass
 class Vocabulary:
-    """Terms with their inverse document frequency."""
+    """Terms with their weights."""
 
     number: dict[str, int]
-    idf: np.ndarray
+    weight: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.of_word = TermsOfWords(self.number)
+
+    def __reduce__(self) -> tuple:
+        return Vocabulary, (self.number, self.weight)
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the text's terms and their TF-IDF weights, of length one."""
-        number, counts = self.number, Counter()
-        for word in words_of(text):
-            if word[:STEMS[0]] in self.starts:
-                counts.update(number[t] for t in terms_of(word) if t in number)
-        ids = np.array(sorted(counts), np.int64)
-        weights = (1 + np.log([counts[i] for i in ids])) * self.idf[ids] if len(ids) else np.empty(0)
-        return ids, weights / np.sqrt((weights * weights).sum()) if len(ids) else weights
+        found = list(chain.from_iterable(map(self.of_word.__getitem__, words_of(text))))
+        ids, counts = np.unique(np.array(found, np.int64), return_counts=True)
+        weights = (1 + np.log(counts)) * self.weight[ids]
+        return ids, weights / np.sqrt(weights @ weights) if len(ids) else weights
 
-    def __post_init__(self) -> None:
-        self.starts = {t.rstrip("*")[:STEMS[0]] for t in self.number}
+
+def places(cuts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all entries of these ``rows`` in a list cut at ``cuts``, and how many each row has."""
+    sizes = cuts[rows + 1] - cuts[rows]
+    return np.repeat(cuts[rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
 
 
 class BlockMaxIndex:
     """Exact nearest examples by cosine; examples are numbered as given."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> None:
-        self.size = len(vectors)
+        self.size, self.terms = len(vectors), terms
         self.blocks = -(-self.size // BLOCK)
-        example = np.repeat(np.arange(self.size), [len(ids) for ids, _ in vectors])
-        term = np.concatenate([ids for ids, _ in vectors] or [np.empty(0, np.int64)])
-        weight = np.concatenate([w for _, w in vectors] or [np.empty(0)])
-        order = np.lexsort((example, term))
-        example, weight, cuts = example[order], weight[order], np.searchsorted(term[order], np.arange(terms + 1))
-        self.postings = []
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            block, starts = np.unique(example[a:b] // BLOCK, return_index=True)
-            most = np.maximum.reduceat(weight[a:b], starts) if b > a else weight[:0]
-            where = np.full(self.blocks, -1)
-            where[block] = np.arange(len(block))
-            self.postings.append((example[a:b], weight[a:b], block, most, np.append(starts, b - a), where))
+        sizes = [len(ids) for ids, _ in vectors]
+        self.own_cuts = np.append(0, np.cumsum(sizes, dtype=np.int64))
+        self.own_terms = np.concatenate([ids for ids, _ in vectors] or [np.empty(0)], dtype=np.int32, casting="unsafe")
+        self.own_weights = np.concatenate([w for _, w in vectors] or [np.empty(0)], dtype=np.float32, casting="unsafe")
+        order = np.argsort(self.own_terms, kind="stable")
+        self.examples = np.repeat(np.arange(self.size, dtype=np.min_scalar_type(max(self.size, BLOCK))), sizes)[order]
+        self.weights = self.own_weights[order]
+        term = self.own_terms[order]
+        self.cuts = np.searchsorted(term, np.arange(terms + 1))
+        block = self.examples // BLOCK
+        starts = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])][:len(term)])
+        self.block, self.most = block[starts].astype(np.min_scalar_type(self.blocks)), np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
+        self.block_cuts = np.searchsorted(term[starts], np.arange(terms + 1))
+        self.group = np.searchsorted(np.array(SHARES) * self.size, np.diff(self.cuts)).astype(np.int8)
+        group, squares = self.group[term], self.weights * self.weights
+        #: length of what each example has in the groups after each one
+        self.unread = [np.sqrt(np.bincount(self.examples, squares * (group > g), self.size)) for g in range(len(SHARES))]
+        self.asked = np.zeros(terms)  # weights of the text in search, and zeros between searches
+
+    def cosines(self, near: np.ndarray) -> np.ndarray:
+        """Whole cosines of these examples with the text in ``asked``."""
+        at, sizes = places(self.own_cuts, near)
+        return np.bincount(np.repeat(np.arange(len(near)), sizes), self.asked[self.own_terms[at]] * self.own_weights[at], len(near))
 
     def nearest(self, ids: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the highest positive cosines, ties to smaller numbers, without example ``but``."""
-        bound = np.zeros(self.blocks)
-        for i, w in zip(ids, weights):
-            _, _, block, most, _, _ = self.postings[i]
-            bound[block] += w * most
-        best, score = np.empty(0, np.int64), np.empty(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == k and bound[b] < score[-1] - 1e-12:
+        order = np.argsort(self.group[ids], kind="stable")
+        ids, weights = ids[order], weights[order]
+        ends = np.searchsorted(self.group[ids], np.arange(len(SHARES)), "right")
+        self.asked[ids] = weights
+        score, near, start = np.zeros(self.size), np.arange(self.size), 0
+        for end, unread in zip(ends, self.unread):
+            at, sizes = places(self.cuts, ids[start:end])
+            score += np.bincount(self.examples[at], np.repeat(weights[start:end], sizes) * self.weights[at], self.size)
+            start = end
+            if 0 <= but < self.size:
+                score[but] = -1
+            top = np.argpartition(score, -k)[-k:] if k < self.size - 1 else near[:0]
+            most = score + np.sqrt(weights[end:] @ weights[end:]) * unread
+            least = max(score[top].min(initial=1) if len(top) else 0, 1e-9) - 1e-9
+            near = np.flatnonzero(most >= least)
+            if len(near) > FEW * k and len(top) and end < len(ids):
+                least = max(self.cosines(top).min() - 1e-9, least)
+                near = near[most[near] >= least]
+            if len(near) > FEW * k and end < len(ids):
+                at, sizes = places(self.block_cuts, ids[end:])
+                rest = np.bincount(self.block[at], np.repeat(weights[end:], sizes) * self.most[at], self.blocks)
+                near = near[score[near] + rest[near // BLOCK] >= least]
+            if len(near) <= FEW * k:
                 break
-            found = np.zeros(BLOCK)
-            for i, w in zip(ids, weights):
-                example, weight, _, _, starts, where = self.postings[i]
-                if (at := where[b]) >= 0:
-                    part = slice(starts[at], starts[at + 1])
-                    found[example[part] - b * BLOCK] += w * weight[part]
-            near = np.flatnonzero(found > 0)
-            near = near[near + b * BLOCK != but]
-            best, score = np.append(best, near + b * BLOCK), np.append(score, found[near])
-            order = np.lexsort((best, -score))[:k]
-            best, score = best[order], score[order]
-        return best, score
+        near = near[near != but]
+        cosine = self.cosines(near)
+        self.asked[ids] = 0
+        best = np.lexsort((near, -cosine))[:k]
+        best = best[cosine[best] > 0]
+        return near[best], cosine[best]
 
 
 def fit_curve(share: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -164,32 +214,36 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from at most ``most`` labelled documents outside the held-out fold."""
     sample = labelled_sample(documents, labels, "toxic", most, FOLDS, HELD_OUT)
-    terms = telling_terms(sample)
-    rows = sample.count()
-    vocabulary = Vocabulary({t: i for i, (t, _) in enumerate(terms)}, np.log((1 + rows) / (1 + np.array([n for _, n in terms], float))))
+    counted = terms_of_examples(sample)
+    rows, ones = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    weight = term_weights(counted["n"].to_numpy().astype(float), counted["a"].to_numpy().astype(float), rows, ones)
+    vocabulary = Vocabulary({t: i for i, t in enumerate(counted["term"].to_pylist())}, weight)
 
-    @F.arrow_udf("struct<ids: array<int>, weights: array<double>>")
+    @F.arrow_udf("struct<ids: array<int>, weights: array<float>>")
     def vectors(texts: pa.Array) -> pa.Array:
         both = [vocabulary.vector(t) for t in texts.to_pylist()]
-        return pa.array([{"ids": i, "weights": w} for i, w in both], pa.struct([("ids", pa.list_(pa.int32())), ("weights", pa.list_(pa.float64()))]))
-
-    # at most `most` short vectors; neighbours in the index share their strongest term
-    examples = sample.select("doc_id", "label", vectors("text").alias("v")).select("doc_id", "label", "v.*").toPandas()
-    examples["first"] = [i[np.argmax(w)] if len(i) else -1 for i, w in zip(examples["ids"], examples["weights"])]
-    examples = examples.sort_values(["first", "doc_id"]).reset_index(drop=True)
-    sparse = [(np.asarray(i, np.int64), np.asarray(w, float)) for i, w in zip(examples["ids"], examples["weights"])]
-    label = examples["label"].to_numpy(float)
-    index = BlockMaxIndex(sparse, len(terms))
-    shares, known, empty = [], [], []
-    for k, (ids, weights) in enumerate(sparse):
-        near, cosine = index.nearest(ids, weights, NEIGHBOURS, but=k)
-        if len(near):
-            shares.append(cosine @ label[near] / cosine.sum())
-            known.append(label[k])
-        else:
-            empty.append(label[k])
+        return pa.array([{"ids": i, "weights": w} for i, w in both], pa.struct([("ids", pa.list_(pa.int32())), ("weights", pa.list_(pa.float32()))]))
+
+    # at most `most` vectors, kept as Arrow lists; neighbours in the index share their strongest term
+    examples = sample.select("doc_id", "label", vectors("text").alias("v")).select("doc_id", "label", "v.*").toArrow().combine_chunks()
+    sparse = [(i.values.to_numpy(), w.values.to_numpy()) for i, w in zip(examples["ids"], examples["weights"])]
+    example_ids, label = examples["doc_id"].to_numpy(), examples["label"].to_numpy().astype(float)
+    order = np.lexsort((example_ids, [i[np.argmax(w)] if len(i) else -1 for i, w in sparse]))
+    example_ids, label = example_ids[order], label[order]
+    index = BlockMaxIndex([sparse[k] for k in order], len(weight))
+    del examples, sparse
+    place = {d: k for k, d in enumerate(example_ids.tolist())}
+
+    @F.arrow_udf("double")
+    def votes(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        found = [index.nearest(*vocabulary.vector(t), NEIGHBOURS, but=place[d]) for d, t in zip(ids.to_pylist(), texts.to_pylist())]
+        return pa.array([float(cosine @ label[near] / cosine.sum()) if len(near) else None for near, cosine in found], pa.float64())
+
+    voted = sample.select("doc_id", "label", votes("doc_id", "text").alias("share")).toArrow().sort_by("doc_id").to_pylist()
+    shares, known = [r["share"] for r in voted if r["share"] is not None], [r["label"] for r in voted if r["share"] is not None]
+    empty = [r["label"] for r in voted if r["share"] is None]
     curve = fit_curve(np.array(shares), np.array(known)) if known else (0.0, 0.0)
-    return ToxicityModel(vocabulary, index, examples["doc_id"].to_numpy(), label, curve, sum(empty) / (len(empty) + 1))
+    return ToxicityModel(vocabulary, index, example_ids, label, curve, sum(empty) / (len(empty) + 1))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

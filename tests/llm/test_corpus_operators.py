@@ -105,6 +105,17 @@ def test_block_max_index_is_exact():
         assert np.allclose(cosine, np.sort(scores[scores > 0])[::-1][:15])
 
 
+def test_rare_terms_find_toxic_texts(spark):
+    # made-up words; each insult stands in three examples only
+    insults = ["grumblefink", "snortwaddle", "mudgoblin", "dungwhistle"]
+    texts = [f"you {insults[i % 4]} went home {i}" if i < 12 else f"they went home with bread {i}" for i in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i < 12)) for i in range(60)], "doc_id bigint, toxic int")
+    new = spark.createDataFrame([(100 + i, f"a {w} again") for i, w in enumerate(insults)] + [(200, "bread again")], "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in score_toxicity(documents.union(new), labels).collect() if r.doc_id >= 100}
+    assert min(scores[100 + i] for i in range(4)) > 0.3 > scores[200]
+
+
 def first_fit_decreasing(lengths, most):
     gaps = []
     for n in sorted(lengths, reverse=True):
