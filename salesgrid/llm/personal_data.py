@@ -5,7 +5,7 @@ identifiers (access tokens, passwords, account codes) have no format of their ow
 same words. They are found by bootstrapping: seed values induce lexical patterns, which are the word and
 the marks right before a value; patterns and values form a graph over the whole corpus, in which a pattern
 is as trustworthy as its values and a value as its best pattern; after some rounds every value behind a
-trusted pattern counts as an identifier.
+trusted pattern counts as an identifier. Seed values count as identifiers wherever they stand.
 
 Everything runs as DataFrame expressions. One pass over the texts keeps only positions and candidates;
 the graph works on those. Positions count code points from 0, and ends are exclusive.
@@ -38,7 +38,6 @@ CONTEXT = r"([A-Za-z]+[^A-Za-z0-9\n]{1,4})$"
 SEED = r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{16,}$"
 ROUNDS = 3
 TRUSTED = 0.6
-MIN_VALUES = 5
 BLOCK = 512
 
 
@@ -112,13 +111,13 @@ def trusted_patterns(edges: DataFrame) -> DataFrame:
     ``edges`` has each ``pattern`` and ``value`` pair of the corpus once, with ``seed`` as 1 or 0.
     """
     def trust(scored: DataFrame) -> DataFrame:
-        return scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"), F.count("*").alias("n_values"))
+        return scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"))
 
     patterns = trust(edges.withColumn("score", F.col("seed").cast("double")))
     for _ in range(ROUNDS - 1):
         values = edges.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.max("seed").cast("double"), F.max("trust")).alias("score"))
         patterns = stored(trust(edges.join(values, "value")), "patterns")
-    return patterns.filter((F.col("trust") >= TRUSTED) & (F.col("n_values") >= MIN_VALUES)).select("pattern")
+    return patterns.filter(F.col("trust") >= TRUSTED).select("pattern")
 
 
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -142,9 +141,11 @@ def _with_spans(rows: DataFrame, keep_text: bool) -> DataFrame:
 
     listed = read.select("number", F.inline("candidates")).filter("pattern <> ''")
     edges = stored(listed.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "edges")
-    learned = listed.join(trusted_patterns(edges), "pattern").groupBy("number").agg(
+    learned = listed.filter("seed = 0").join(trusted_patterns(edges), "pattern").groupBy("number").agg(
         F.collect_list(F.struct("start", F.lit(len(FORMATS)).alias("kind"), "end")).alias("learned"))
-    spans = F.when(F.col("learned").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "learned")))
+    seeds = F.transform(F.filter("candidates", lambda c: c["seed"] == 1), lambda c: F.struct(c["start"], F.lit(len(FORMATS)).alias("kind"), c["end"]))
+    more = F.concat(seeds, F.coalesce("learned", F.array().cast("array<struct<start: bigint, kind: int, end: bigint>>")))
+    spans = F.when(F.size(more) == 0, F.col("base")).otherwise(F.array_sort(F.concat("base", more)))
     return read.join(learned, "number", "left").select(*kept, "base", spans.alias("spans"))
 
 

@@ -74,6 +74,13 @@ def test_identifiers_are_learned_from_their_context(spark):
     assert rows == {i: [4] for i in range(7)} | {7: []}
 
 
+def test_few_secrets_are_found_too(spark):
+    # made-up secrets: one without a word before it, and two behind one context with a third in capitals
+    texts = ["0a1b2c3d4e5f6a7b", "pin: 1a1b2c3d4e5f6a7b", "pin: 2a1b2c3d4e5f6a7b", "pin: 3a1b2c3d4e5f6a7b", "pin: ZZ99XX88YY77", "release build-20240101 end"]
+    rows = {r.doc_id: r.text for r in mask_personal_data(documents(spark, texts)).collect()}
+    assert rows == {0: "[IDENTIFIER]", 1: "pin: [IDENTIFIER]", 2: "pin: [IDENTIFIER]", 3: "pin: [IDENTIFIER]", 4: "pin: [IDENTIFIER]", 5: texts[5]}
+
+
 def test_masking_keeps_other_columns(spark):
     frame = documents(spark, ["mail a@b.cd now", None, "none"]).selectExpr("*", "'x' AS spans", "doc_id AS row")
     masked = {r.doc_id: r for r in mask_personal_data(frame).collect()}
