@@ -14,6 +14,8 @@ that occurs several times is reported at each place.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,11 +48,48 @@ def shingles(words: list[bytes], size: int) -> np.ndarray:
     return rolled ^ (rolled >> np.uint64(31))
 
 
+def separate_copies(at: list[int], which: list[int], notice: list[int], least: int, reach: int) -> Iterator[tuple[int, int]]:
+    """First place and number of distinct shingles of each copy of a notice.
+
+    ``at`` has the places in a text of the shingles that it shares with ``notice``, and ``which`` the shingles
+    there. A copy has ``least`` distinct shingles or more within ``reach`` places.
+    """
+    often, place = Counter(notice), {s: i for i, s in reversed(list(enumerate(notice)))}
+    held, first, end = Counter(), 0, 0
+
+    def starts_over(i: int) -> bool:
+        """Whether another copy begins here, and not a part of this one that was moved."""
+        return place[which[i]] < place[which[i - 1]] and len(set(which[i:bisect_left(at, at[i] + reach)])) >= least
+
+    while end < len(at):
+        held[which[end]] += 1
+        end += 1
+        while at[end - 1] - at[first] >= reach or held[which[first]] > often[which[first]]:
+            held[which[first]] -= 1
+            first += 1
+        held = +held if 0 in held.values() else held
+        if len(held) < least:
+            continue
+        while end < len(at) and at[end] - at[first] < reach:
+            if held[which[end]] < often[which[end]]:
+                if starts_over(end):
+                    break
+                held[which[end]] += 1
+            elif which[end] == which[first] and at[end] - at[first + 1] < at[end - 1] - at[first]:
+                first += 1  # a stray shingle before the copy
+            else:
+                break
+            end += 1
+        yield at[first], len(held)
+        held, first = Counter(), end
+
+
 class NoticeGroup:
     """Notices with the same shingle size and about as many shingles: from just over half of ``step`` to ``step``."""
 
     def __init__(self, size: int, step: int, notices: dict[str, np.ndarray]) -> None:
         self.size, self.step, self.names = size, step, list(notices)
+        self.whole = [s.tolist() for s in notices.values()]
         self.shingles = [np.unique(s) for s in notices.values()]
         fewest = min(map(len, self.shingles))
         kept = math.ceil(MIN_CONTAINMENT * fewest)
@@ -69,15 +108,14 @@ class NoticeGroup:
         blocks = np.minimum.reduceat(found * self.mix, np.arange(0, len(found), self.step), axis=1)
         windows = np.minimum(blocks[:, :-1], blocks[:, 1:]) if blocks.shape[1] > 1 else blocks
         for number, (own, name) in enumerate(zip(self.shingles, self.names)):
-            reported = -1
-            for window in np.flatnonzero((windows == self.minima[:, number, None]).any(0)):
-                start = int(window) * self.step
-                inside = found[start:start + 2 * self.step]
+            hits = np.flatnonzero((windows == self.minima[:, number, None]).any(0))
+            for run in np.split(hits, np.flatnonzero(np.diff(hits) > 2) + 1) if len(hits) else []:  # windows that touch
+                start = int(run[0]) * self.step
+                inside = found[start:(int(run[-1]) + 2) * self.step]
                 shared = np.flatnonzero(np.isin(inside, own))
-                containment = len(np.unique(inside[shared])) / len(own)
-                if containment >= MIN_CONTAINMENT and start + int(shared[0]) > reported:
-                    reported = start + int(shared[-1])
-                    yield start + int(shared[0]), name, containment
+                least = math.ceil(MIN_CONTAINMENT * len(own) - 1e-9)
+                for at, distinct in separate_copies((start + shared).tolist(), inside[shared].tolist(), self.whole[number], least, 2 * self.step):
+                    yield at, name, distinct / len(own)
 
 
 def clean_words(text: bytes) -> list[bytes]:

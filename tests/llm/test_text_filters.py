@@ -56,6 +56,17 @@ def test_license_notices(spark):
     assert names == {0: ["MIT-mention", "all-rights-reserved"], 1: ["CC-BY-NC-4.0-mention"], 2: [], 3: [], 4: [], 5: ["GPL-3.0-or-later"]}
 
 
+def test_each_copy_of_a_notice_is_reported(spark):
+    notice = " ".join(f"term{i}" for i in range(39))  # 35 shingles, and windows of 128
+    swapped = " ".join(notice.split()[20:] + notice.split()[:20])
+    stray = " ".join(notice.split()[10:16])
+    texts = [f"{notice} {notice}", f"{notice} some code {notice} {notice} more", f"{stray} and then {notice}", swapped, f"{PROSE} {notice} " * 9,
+             " ".join(notice.split()[3:]) + " " + notice]
+    found = {r.doc_id: [n.first_word for n in r.notices] for r in scan_licenses(documents(spark, texts), {"made-up": notice}).collect()}
+    step = len(f"{PROSE} {notice}".split())
+    assert found == {0: [0, 39], 1: [0, 41, 80], 2: [8], 3: [0], 4: [step * i + step - 39 for i in range(9)], 5: [0, 36]}
+
+
 def test_bands_reach_the_promised_probability():
     for similarity in (0.2, 0.5, 0.8):
         assert (1 - similarity) ** bands_for(similarity) <= 0.001
