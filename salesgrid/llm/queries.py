@@ -10,10 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesgrid.llm import license_scan, packing, passage_attention, personal_data, piece_codec, quality_rules, simhash, topk_search, toxicity
+from salesgrid.llm import license_scan, packing, passage_attention, personal_data, piece_codec, quality_rules, secret_scan, simhash, source_divergence, topk_search, toxicity
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +71,13 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that a document is toxic, with the nearest labelled examples as evidence."""
     return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's word use is from that of the others, and the terms that set it apart."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts, a digest and all spans."""
+    return secret_scan.secret_report(_table(spark, folder, "documents"), tokenizer_file(BYTE_RANKS))
