@@ -8,8 +8,8 @@ given back if two unpacked pieces fill the expanded gap more tightly.
 Pieces are dealt by a hash into groups of about ``GROUP_PIECES``, which are packed on their own. Each
 group leaves about one sequence badly filled, whatever the size of the corpus.
 
-Defined results for odd rows: a null or empty text is the end token alone, and a repeated row is packed
-as often as it occurs.
+Defined results for odd rows: a null or empty text is the end token alone, a repeated row is packed as often
+as it occurs, and so is a row without an id.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -58,7 +57,9 @@ class WordTokenizer(dict):
         super().__init__()
         self.parts: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        # Python counts U+001C to U+001F as white space, the tokenizer does not
+        self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
         self.merge = self.tokenizer.model.tokenize
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.alphabet = byte_alphabet()
@@ -68,7 +69,7 @@ class WordTokenizer(dict):
         return ids
 
     def _part(self, word: str) -> bytes:
-        written = word if word.isascii() else word.encode().decode("latin-1").translate(self.alphabet)
+        written = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.alphabet)
         ids = self.parts[word] = array("I", [t.id for t in self.merge(written)]).tobytes()
         return ids
 
@@ -172,10 +173,11 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, most: int = SEQUEN
     pieces = stored(tokenized_pieces(documents, tokenizer_file, most), "pieces")
     groups = -(-pieces.count() // GROUP_PIECES) or 1
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
+    def pack(group: pa.Table) -> pa.Table:
         sequence, offset = best_two_fit(group["length"].to_numpy(), most)
-        return group.assign(sequence_id=(group["group"].to_numpy() << 32) + sequence, offset=offset).drop(columns="group")
+        sequence += group["group"][0].as_py() << 32
+        return group.drop_columns("group").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
     kind = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
-    return dealt.groupBy("group").applyInPandas(pack, kind)
+    return dealt.groupBy("group").applyInArrow(pack, kind)

@@ -24,7 +24,6 @@ from salesgrid.llm.quality_rules import duplicated_positions
 
 FOLDS, HELD_OUT = 5, 0
 MAX_EXAMPLES = 3_000
-MAX_TRAINING_PASSAGES = 100
 PASSAGE_WORDS = 100
 HIDDEN = 12
 STEPS = 200
@@ -110,16 +109,13 @@ def train(found: list[np.ndarray], labels: np.ndarray) -> AttentionModel:
 def fit_quality(documents: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> AttentionModel | float:
     """Learn from at most ``most`` labelled documents outside the held-out fold.
 
-    Training takes up to ``MAX_TRAINING_PASSAGES`` passages of each, evenly spaced, so the sample has a
-    bounded size. With labels of one kind only, their share is returned instead of a model.
+    Training takes every passage of each. With labels of one kind only, their share is returned instead of a model.
     """
     sample = labelled_sample(documents, labels, "quality", most, FOLDS, HELD_OUT)
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        found = [passages(t.as_buffer().to_pybytes()) for t in texts]
-        some = [f[np.unique(np.linspace(0, len(f) - 1, MAX_TRAINING_PASSAGES).astype(int))] for f in found]
-        return pa.array([s.tobytes() for s in some], pa.binary())
+        return pa.array([passages(t.as_buffer().to_pybytes()).tobytes() for t in texts], pa.binary())
 
     rows = sample.select("doc_id", "label", encoded("text").alias("x")).orderBy("doc_id").collect()
     label = np.array([r.label for r in rows], float)

@@ -126,7 +126,7 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     Both lists hold ``start, kind, end``; ``spans`` has the learned identifiers besides the base.
     """
     whole = F.coalesce(documents[text], F.lit(""))
-    return _with_spans(documents.select(F.struct(*[documents[c] for c in documents.columns if c != text]).alias("row"), whole.alias("text")), keep_text=False)
+    return _with_spans(documents.select(F.struct(*[documents[f"`{c}`"] for c in documents.columns if c != text]).alias("row"), whole.alias("text")), keep_text=False)
 
 
 def _with_spans(rows: DataFrame, keep_text: bool) -> DataFrame:
@@ -157,7 +157,7 @@ def written(spans: Column) -> Column:
 
 def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with every span replaced by its kind in brackets, such as ``[EMAIL]``. Null texts stay null."""
-    found = _with_spans(documents.select(F.struct(*documents.columns).alias("row"), F.coalesce(documents[text], F.lit("")).alias("text")), keep_text=True)
+    found = _with_spans(documents.select(F.struct("*").alias("row"), F.coalesce(documents[text], F.lit("")).alias("text")), keep_text=True)
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     # a span that begins inside an earlier one only lengthens what is cut out
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))

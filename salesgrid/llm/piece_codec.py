@@ -32,8 +32,29 @@ SPACE = "▁"
 CHUNK = re.compile(" [ ]*[^ ]+| +$")
 #: Letters and other characters, each with the spaces before them.
 RUN = regex.compile(r" *\p{L}+| *[^\p{L} ]+| +")
-REMEMBERED_CHUNKS = 600_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_CHUNKS = 300_000
+REMEMBERED_PAIRS = 500_000
+
+
+class PieceDecoder:
+    """The written form of every piece."""
+
+    def __init__(self, model: bytes) -> None:
+        from sentencepiece import SentencePieceProcessor
+
+        read = SentencePieceProcessor(model_proto=model)
+        written = [b"" if read.is_control(i) or read.is_unknown(i) else bytes([int(read.id_to_piece(i)[1:-1], 16)]) if read.is_byte(i)
+                   else read.id_to_piece(i).replace(SPACE, " ").encode() for i in range(read.get_piece_size())]
+        self.written = pa.array(written, pa.large_binary())
+
+    def decode(self, lists: pa.ListArray) -> list[str | None]:
+        """Text of each list of ids; the pieces of all lists are put together at once."""
+        pieces = self.written.take(lists.flatten())
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        at = np.concatenate([[0], np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64)])[np.append(0, ends)]
+        whole = b"".join(pieces.buffers()[2:])[:at[-1]] if len(pieces) else b""
+        texts = [whole[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(at[:-1], at[1:])]
+        return [text if known else None for text, known in zip(texts, lists.is_valid().to_pylist())]
 
 
 class PieceCodec(dict):
@@ -47,6 +68,8 @@ class PieceCodec(dict):
         ids = range(read.get_piece_size())
         self.bytes = {int(read.id_to_piece(i)[1:-1], 16): i for i in ids if read.is_byte(i)}
         special = {i for i in ids if read.is_byte(i) or read.is_control(i) or read.is_unknown(i)}
+        if any(read.get_score(i) % 1 for i in ids if i not in special):
+            raise ValueError("the scores are no merge ranks: only BPE vocabularies can be used")
         self.ids = {read.id_to_piece(i).replace(SPACE, " "): i for i in ids if i not in special}
         self.scores = {p: read.get_score(i) for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
@@ -55,10 +78,6 @@ class PieceCodec(dict):
         self.runs_apart = all(map(RUN.fullmatch, self.ids))  # then no piece reaches from one run into the next
         self.runs: dict[str, bytes] = {}
         self.unknown = read.unk_id()
-        written = [b"" if i in special else read.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-        for byte, i in self.bytes.items():
-            written[i] = bytes([byte])
-        self.written = pa.array(written, pa.large_binary())
         self.stable: dict[str, dict[str, bool]] = defaultdict(dict)
         self.pairs = 0
 
@@ -160,15 +179,6 @@ class PieceCodec(dict):
         chunks = text.split(" ") if single else [c[1:] for c in CHUNK.findall(" " + text)]
         return b"".join(map(self.__getitem__, chunks))
 
-    def decode(self, lists: pa.ListArray) -> list[str | None]:
-        """Text of each list of ids; the pieces of all lists are put together at once."""
-        pieces = self.written.take(lists.flatten())
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        at = np.concatenate([[0], np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64)])[np.append(0, ends)]
-        whole = b"".join(pieces.buffers()[2:])[:at[-1]] if len(pieces) else b""
-        texts = [whole[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(at[:-1], at[1:])]
-        return [text if known else None for text, known in zip(texts, lists.is_valid().to_pylist())]
-
 
 @lru_cache(maxsize=1)
 def codec_of(model: bytes) -> PieceCodec:
@@ -176,6 +186,11 @@ def codec_of(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+@lru_cache(maxsize=1)
+def decoder_of(model: bytes) -> PieceDecoder:
+    return PieceDecoder(model)
+
+
 def read_model(spark: SparkSession, model_file: str) -> Broadcast:
     """The vocabulary file, for all executors; its size is fixed."""
     with open(model_file, "rb") as file:
@@ -201,8 +216,8 @@ def decode(ids: Column, model: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = codec_of(model.value)
+        decoder = decoder_of(model.value)
         for lists in batches:
-            yield pa.array(codec.decode(lists), pa.string())
+            yield pa.array(decoder.decode(lists), pa.string())
 
     return decoded(ids)

@@ -153,24 +153,32 @@ def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     return dealt.repartition("entry").sortWithinPartitions("entry").mapInArrow(link, "node bigint, other bigint")
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` that links reach."""
-    hashed = stored(documents.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+def groups_of_fingerprints(hashed: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint``, the ``component`` that links join it to, and ``component_id``, the smallest ``doc_id`` in it."""
     distinct = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     components = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     joined = distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(smallest, "component").select("fingerprint", "component_id")
-    return hashed.join(named, "fingerprint").select(
+    return joined.join(smallest, "component").select("fingerprint", "component", "component_id")
+
+
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` that links reach."""
+    hashed = stored(documents.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    return hashed.join(groups_of_fingerprints(hashed, max_bits), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of their group, with all their columns.
+    """One row of each group, with all its columns: that of the smallest ``doc_id``.
 
-    Where that ``doc_id`` occurs in several rows, one of them stays.
+    Rows without a ``doc_id`` come last, and any one of equals stays. Different texts under one ``doc_id`` all stay.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    numbered = documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"),
+                                simhash(documents["text"], shingle_words).alias("fingerprint"))
+    rows = stored(numbered, "numbered")
+    hashed = rows.select(F.col("row.doc_id"), "place", "fingerprint")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "place")
+    first = hashed.join(groups_of_fingerprints(hashed, max_bits), "fingerprint").groupBy("component").agg(F.min_by("place", order).alias("place"))
+    return rows.join(first, "place", "left_semi").select("row.*")

@@ -10,8 +10,9 @@ Queries and rows are dealt into blocks of a bounded size, and each task compares
 It returns ``k`` rows for each query, which a second pass merges.
 
 Defined results for odd rows: vectors that are null or empty, or hold null or non-finite components, take
-no part, and only vectors of equal length are compared. Ties go to the smaller id. A repeated row is a
-candidate as often as it occurs; rows with the query's own id are no candidates for it.
+no part, nor do rows without an id, and only vectors of equal length are compared. Ties go to the smaller id.
+A repeated row is a candidate as often as it occurs; rows with the query's own id are no candidates for it. Of
+different vectors under the id of a query, the smallest in order of components is searched for.
 """
 
 from __future__ import annotations
@@ -91,14 +92,14 @@ def usable(embeddings: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and whole-number components ``floor(scale * x)`` of the vectors that take part."""
     wide = F.transform("embedding", lambda x: x.cast("double"))
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return embeddings.filter(F.col("embedding").isNotNull() & fine & (F.size("embedding") > 0)).select(
+    return embeddings.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fine & (F.size("embedding") > 0)).select(
         "vec_id", F.transform(wide, lambda x: F.floor(x * scale).cast("double")).alias("v"))
 
 
 def nearest_by_inner_product(embeddings: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` best candidates of every row that ``is_query`` selects."""
     vectors = usable(embeddings, scale).withColumn("width", F.size("v"))
-    queries = vectors.filter(is_query).dropDuplicates(["vec_id"])
+    queries = vectors.filter(is_query).groupBy("vec_id").agg(F.min("v").alias("v")).withColumn("width", F.size("v"))
     n_queries, n_rows = embeddings.agg(F.count_if(is_query), F.count("*")).first()
     query_blocks, row_blocks = -(-n_queries // QUERY_BLOCK) or 1, -(-n_rows // ROW_BLOCK) or 1
 

@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,13 +101,19 @@ class Vocabulary:
     def __reduce__(self) -> tuple:
         return Vocabulary, (self.number, self.weight)
 
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the text's terms and their TF-IDF weights, of length one."""
+    def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the text's terms, and how often each occurs."""
         found = list(chain.from_iterable(map(self.of_word.__getitem__, words_of(text))))
-        ids, counts = np.unique(np.array(found, np.int64), return_counts=True)
+        return np.unique(np.array(found, np.int64), return_counts=True)
+
+    def weighted(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of terms and their TF-IDF weights, of length one."""
         weights = (1 + np.log(counts)) * self.weight[ids]
         return ids, weights / np.sqrt(weights @ weights) if len(ids) else weights
 
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        return self.weighted(*self.counts(text))
+
 
 def places(cuts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of all entries of these ``rows`` in a list cut at ``cuts``, and how many each row has."""
@@ -190,25 +197,67 @@ def fit_curve(share: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+class Examples:
+    """Labelled examples with their index.
+
+    Only the terms of each example and their counts are sent to the workers, which build the index anew: that is
+    a fraction of its size.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, ids: np.ndarray, labels: np.ndarray, ends: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> None:
+        self.sent = vocabulary, ids, labels, ends, terms, counts
+        self.vocabulary, self.ids, self.labels = vocabulary, ids, labels
+        parts = zip(np.split(terms, ends[:-1]), np.split(counts, ends[:-1])) if len(ids) else ()
+        self.index = BlockMaxIndex([vocabulary.weighted(t, c.astype(float)) for t, c in parts], len(vocabulary.weight))
+
+    def __reduce__(self) -> tuple:
+        return Examples, self.sent
+
+    def nearest(self, text: str | None, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        return self.index.nearest(*self.vocabulary.vector(text), NEIGHBOURS, but)
+
+    def share(self, near: np.ndarray, cosine: np.ndarray) -> float | None:
+        """Share of the neighbours' votes that say toxic."""
+        return float(cosine @ self.labels[near] / cosine.sum()) if len(near) else None
+
+
 @dataclass
 class ToxicityModel:
-    vocabulary: Vocabulary
-    index: BlockMaxIndex
-    example_ids: np.ndarray
-    labels: np.ndarray
+    """Examples in the workers, and the curve from vote shares to probabilities."""
+
+    examples: Broadcast
     curve: tuple[float, float]
     without_terms: float
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         """Probability, and the nearest examples behind it."""
-        ids, weights = self.vocabulary.vector(text)
-        near, cosine = self.index.nearest(ids, weights, NEIGHBOURS)
+        examples = self.examples.value
+        near, cosine = examples.nearest(text)
         if not len(near):
             return self.without_terms, []
-        share = float(cosine @ self.labels[near] / cosine.sum())
         slope, offset = self.curve
-        evidence = [{"doc_id": int(self.example_ids[i]), "similarity": float(c), "label": int(self.labels[i])} for i, c in zip(near[:3], cosine)]
-        return float(1 / (1 + np.exp(-slope * share - offset))), evidence
+        evidence = [{"doc_id": int(examples.ids[i]), "similarity": float(c), "label": int(examples.labels[i])} for i, c in zip(near[:3], cosine)]
+        return float(1 / (1 + np.exp(-slope * examples.share(near, cosine) - offset))), evidence
+
+
+def read_examples(sample: DataFrame, vocabulary: Vocabulary) -> Examples:
+    """The examples as lists of terms, ordered so that neighbours in the index share their strongest term."""
+
+    @F.arrow_udf("struct<terms: array<int>, counts: array<int>>")
+    def counted(texts: pa.Array) -> pa.Array:
+        both = [vocabulary.counts(t) for t in texts.to_pylist()]
+        return pa.array([{"terms": i, "counts": n} for i, n in both], pa.struct([("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]))
+
+    found = sample.select("doc_id", "label", counted("text").alias("c")).select("doc_id", "label", "c.*").toArrow().combine_chunks()
+    ids, strongest = found["doc_id"].to_numpy(), []
+    for terms, counts in zip(found["terms"], found["counts"]):
+        terms, weights = vocabulary.weighted(terms.values.to_numpy(), counts.values.to_numpy())
+        strongest.append(terms[np.argmax(weights)] if len(terms) else -1)
+    found = found.take(pa.array(np.lexsort((ids, strongest)))).combine_chunks()
+    terms, counts = (found[c].combine_chunks().flatten().to_numpy() if found.num_rows else np.empty(0, np.int32) for c in ("terms", "counts"))
+    ends = np.cumsum(found["terms"].combine_chunks().value_lengths().to_numpy()) if found.num_rows else np.empty(0, np.int64)
+    small = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return Examples(vocabulary, found["doc_id"].to_numpy(), found["label"].to_numpy().astype(float), ends, terms.copy(), small)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> ToxicityModel:
@@ -217,33 +266,21 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = MAX_EXAMPL
     counted = terms_of_examples(sample)
     rows, ones = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     weight = term_weights(counted["n"].to_numpy().astype(float), counted["a"].to_numpy().astype(float), rows, ones)
-    vocabulary = Vocabulary({t: i for i, t in enumerate(counted["term"].to_pylist())}, weight)
-
-    @F.arrow_udf("struct<ids: array<int>, weights: array<float>>")
-    def vectors(texts: pa.Array) -> pa.Array:
-        both = [vocabulary.vector(t) for t in texts.to_pylist()]
-        return pa.array([{"ids": i, "weights": w} for i, w in both], pa.struct([("ids", pa.list_(pa.int32())), ("weights", pa.list_(pa.float32()))]))
-
-    # at most `most` vectors, kept as Arrow lists; neighbours in the index share their strongest term
-    examples = sample.select("doc_id", "label", vectors("text").alias("v")).select("doc_id", "label", "v.*").toArrow().combine_chunks()
-    sparse = [(i.values.to_numpy(), w.values.to_numpy()) for i, w in zip(examples["ids"], examples["weights"])]
-    example_ids, label = examples["doc_id"].to_numpy(), examples["label"].to_numpy().astype(float)
-    order = np.lexsort((example_ids, [i[np.argmax(w)] if len(i) else -1 for i, w in sparse]))
-    example_ids, label = example_ids[order], label[order]
-    index = BlockMaxIndex([sparse[k] for k in order], len(weight))
-    del examples, sparse
-    place = {d: k for k, d in enumerate(example_ids.tolist())}
+    examples = read_examples(sample, Vocabulary({t: i for i, t in enumerate(counted["term"].to_pylist())}, weight))
+    place = {d: k for k, d in enumerate(examples.ids.tolist())}
+    known = sample.sparkSession.sparkContext.broadcast(examples)  # `most` examples at the most
+    del counted, examples
 
     @F.arrow_udf("double")
     def votes(ids: pa.Array, texts: pa.Array) -> pa.Array:
-        found = [index.nearest(*vocabulary.vector(t), NEIGHBOURS, but=place[d]) for d, t in zip(ids.to_pylist(), texts.to_pylist())]
-        return pa.array([float(cosine @ label[near] / cosine.sum()) if len(near) else None for near, cosine in found], pa.float64())
+        others = known.value
+        return pa.array([others.share(*others.nearest(t, but=place[d])) for d, t in zip(ids.to_pylist(), texts.to_pylist())], pa.float64())
 
     voted = sample.select("doc_id", "label", votes("doc_id", "text").alias("share")).toArrow().sort_by("doc_id").to_pylist()
-    shares, known = [r["share"] for r in voted if r["share"] is not None], [r["label"] for r in voted if r["share"] is not None]
+    shares, label = [r["share"] for r in voted if r["share"] is not None], [r["label"] for r in voted if r["share"] is not None]
     empty = [r["label"] for r in voted if r["share"] is None]
-    curve = fit_curve(np.array(shares), np.array(known)) if known else (0.0, 0.0)
-    return ToxicityModel(vocabulary, index, example_ids, label, curve, sum(empty) / (len(empty) + 1))
+    curve = fit_curve(np.array(shares), np.array(label)) if label else (0.0, 0.0)
+    return ToxicityModel(known, curve, sum(empty) / (len(empty) + 1))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesgrid.llm.components import connected_components
 from salesgrid.llm.packing import WordTokenizer, best_two_fit, pack_documents
 from salesgrid.llm.passage_attention import score_quality_by_attention
-from salesgrid.llm.piece_codec import PieceCodec
+from salesgrid.llm.piece_codec import PieceCodec, PieceDecoder
 from salesgrid.llm.simhash import index_positions, keep_one_of_each_group, links_of_entries, near_links
 from salesgrid.llm.topk_search import nearest_by_inner_product
 from salesgrid.llm.toxicity import BlockMaxIndex, score_toxicity
@@ -159,7 +159,7 @@ def test_piece_codec_equals_the_library():
     for text in texts:
         ids = np.frombuffer(codec.encode(text), np.int32).tolist()
         assert ids == library.encode(text)
-        assert codec.decode(pa.array([None, ids, ids], pa.list_(pa.int32()))) == [None, text, text]
+        assert PieceDecoder(model).decode(pa.array([None, ids, ids], pa.list_(pa.int32()))) == [None, text, text]
 
 
 @pytest.mark.parametrize("score, label", [(score_toxicity, "toxic"), (score_quality_by_attention, "quality")])
