@@ -2,10 +2,9 @@
 
 Texts are TF-IDF vectors over all words and word beginnings of the examples, so that inflected forms of a
 slur count as one term; terms that tell toxic examples from others weigh more. The nearest examples by
-cosine are found exactly in an inverted index whose postings are cut into blocks of examples. Terms are read
-from the weightiest on. The largest weight of each unread term in a block bounds what it can still add to a
-cosine there, and reading stops when few examples can be among the nearest; their cosines are then computed
-in full. Each neighbour votes for its label with its
+cosine are found exactly in an inverted index. The lists of all rare terms are read first. Common terms are cut into
+blocks of examples, and the largest weight of each in a block bounds what they can still add to a cosine there, so
+only the blocks that may hold one of the nearest examples are read. Each neighbour votes for its label with its
 similarity, and a logistic curve fitted to the examples' own leave-one-out votes turns the share into a
 probability.
 
@@ -33,9 +32,12 @@ SMOOTHING = 4.0
 LEAST_WEIGHT = 0.01
 NEIGHBOURS = 15
 BLOCK = 512
-#: Terms are read in groups, from those in few examples on; a group ends at this share of all examples.
-SHARES = (1 / 256, 1 / 64, 1 / 16, 1 / 4, 1)
-FEW = 4
+#: Terms in more than this share of the examples are common.
+COMMON = 1 / 16
+#: Texts that are searched for together.
+TOGETHER = 64
+#: More than single precision can change a cosine by.
+ROUNDING = 1e-5
 REMEMBERED = 200_000
 STEMS = (4, 5)
 #: Lowers ASCII letters and turns other ASCII characters but digits into spaces.
@@ -122,67 +124,84 @@ def places(cuts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class BlockMaxIndex:
-    """Exact nearest examples by cosine; examples are numbered as given."""
+    """Exact nearest examples by cosine; examples are numbered as given.
+
+    Most terms are rare and have a list of the examples that hold them. The few that stand in many examples are
+    kept as columns of weights, cut into blocks of examples.
+    """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> None:
-        self.size, self.terms = len(vectors), terms
-        self.blocks = -(-self.size // BLOCK)
+        self.size = len(vectors)
         sizes = [len(ids) for ids, _ in vectors]
         self.own_cuts = np.append(0, np.cumsum(sizes, dtype=np.int64))
         self.own_terms = np.concatenate([ids for ids, _ in vectors] or [np.empty(0)], dtype=np.int32, casting="unsafe")
         self.own_weights = np.concatenate([w for _, w in vectors] or [np.empty(0)], dtype=np.float32, casting="unsafe")
-        order = np.argsort(self.own_terms, kind="stable")
-        self.examples = np.repeat(np.arange(self.size, dtype=np.min_scalar_type(max(self.size, BLOCK))), sizes)[order]
-        self.weights = self.own_weights[order]
-        term = self.own_terms[order]
-        self.cuts = np.searchsorted(term, np.arange(terms + 1))
-        block = self.examples // BLOCK
-        starts = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])][:len(term)])
-        self.block, self.most = block[starts].astype(np.min_scalar_type(self.blocks)), np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
-        self.block_cuts = np.searchsorted(term[starts], np.arange(terms + 1))
-        self.group = np.searchsorted(np.array(SHARES) * self.size, np.diff(self.cuts)).astype(np.int8)
-        group, squares = self.group[term], self.weights * self.weights
-        #: length of what each example has in the groups after each one
-        self.unread = [np.sqrt(np.bincount(self.examples, squares * (group > g), self.size)) for g in range(len(SHARES))]
+        examples = np.repeat(np.arange(self.size, dtype=np.int32), sizes)
+        common = np.flatnonzero(np.bincount(self.own_terms, minlength=terms) > COMMON * self.size)
+        self.column = np.full(terms, -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        column = self.column[self.own_terms]
+        self.columns = np.zeros((self.size, len(common)), np.float32)
+        self.columns[examples[column >= 0], column[column >= 0]] = self.own_weights[column >= 0]
+        self.starts = np.arange(0, self.size, BLOCK)
+        self.most = np.maximum.reduceat(self.columns, self.starts, axis=0) if self.size else self.columns
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(self.own_terms[rare], kind="stable")]
+        self.examples, self.weights = examples[rare], self.own_weights[rare]
+        self.cuts = np.searchsorted(self.own_terms[rare], np.arange(terms + 1))
         self.asked = np.zeros(terms)  # weights of the text in search, and zeros between searches
 
-    def cosines(self, near: np.ndarray) -> np.ndarray:
-        """Whole cosines of these examples with the text in ``asked``."""
-        at, sizes = places(self.own_cuts, near)
-        return np.bincount(np.repeat(np.arange(len(near)), sizes), self.asked[self.own_terms[at]] * self.own_weights[at], len(near))
-
-    def nearest(self, ids: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest positive cosines, ties to smaller numbers, without example ``but``."""
-        order = np.argsort(self.group[ids], kind="stable")
-        ids, weights = ids[order], weights[order]
-        ends = np.searchsorted(self.group[ids], np.arange(len(SHARES)), "right")
+    def cosines(self, near: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Cosines of these examples with the text, in full precision."""
         self.asked[ids] = weights
-        score, near, start = np.zeros(self.size), np.arange(self.size), 0
-        for end, unread in zip(ends, self.unread):
-            at, sizes = places(self.cuts, ids[start:end])
-            score += np.bincount(self.examples[at], np.repeat(weights[start:end], sizes) * self.weights[at], self.size)
-            start = end
-            if 0 <= but < self.size:
-                score[but] = -1
-            top = np.argpartition(score, -k)[-k:] if k < self.size - 1 else near[:0]
-            most = score + np.sqrt(weights[end:] @ weights[end:]) * unread
-            least = max(score[top].min(initial=1) if len(top) else 0, 1e-9) - 1e-9
-            near = np.flatnonzero(most >= least)
-            if len(near) > FEW * k and len(top) and end < len(ids):
-                least = max(self.cosines(top).min() - 1e-9, least)
-                near = near[most[near] >= least]
-            if len(near) > FEW * k and end < len(ids):
-                at, sizes = places(self.block_cuts, ids[end:])
-                rest = np.bincount(self.block[at], np.repeat(weights[end:], sizes) * self.most[at], self.blocks)
-                near = near[score[near] + rest[near // BLOCK] >= least]
-            if len(near) <= FEW * k:
-                break
-        near = near[near != but]
-        cosine = self.cosines(near)
+        at, sizes = places(self.own_cuts, near)
+        found = np.bincount(np.repeat(np.arange(len(near)), sizes), self.asked[self.own_terms[at]] * self.own_weights[at], len(near))
         self.asked[ids] = 0
-        best = np.lexsort((near, -cosine))[:k]
-        best = best[cosine[best] > 0]
-        return near[best], cosine[best]
+        return found
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int, but: list[int] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``k`` examples with the highest positive cosines, ties to smaller numbers.
+
+        ``but`` may name one example for each text that is left out.
+        """
+        if not self.size or not texts:
+            return [(np.empty(0, np.int64), np.empty(0)) for _ in texts]
+        asked = np.zeros((len(texts), self.columns.shape[1]), np.float32)
+        score = np.empty((len(texts), self.size), np.float32)
+        for row, (ids, weights) in enumerate(texts):
+            column = self.column[ids]
+            rare = column < 0
+            asked[row, column[~rare]] = weights[~rare]
+            at, sizes = places(self.cuts, ids[rare])
+            score[row] = np.bincount(self.examples[at], np.repeat(weights[rare], sizes) * self.weights[at], self.size)
+        if but:
+            score[np.arange(len(texts)), but] = -2
+        bound = np.maximum.reduceat(score, self.starts, axis=1) + asked @ self.most.T
+        first, least = bound.argmax(1), np.zeros(len(texts), np.float32)
+
+        def read(block: int, rows: np.ndarray) -> None:
+            part = slice(block * BLOCK, (block + 1) * BLOCK)
+            found = score[rows, part] + asked[rows] @ self.columns[part].T
+            score[rows, part] = found
+            if found.shape[1] >= k:
+                least[rows] = np.maximum(least[rows], np.partition(found, -k, axis=1)[:, -k])
+
+        for block in np.unique(first):  # the most promising block of each text sets the bar
+            read(block, np.flatnonzero(first == block))
+        for block in range(len(self.starts)):
+            open_rows = bound[:, block] >= least - ROUNDING
+            read(block, np.flatnonzero(open_rows & (first != block)))
+            score[~open_rows & (first != block), block * BLOCK:(block + 1) * BLOCK] = -2
+        if k < self.size:
+            least = np.maximum(least, np.partition(score, -k, axis=1)[:, -k])
+        found = []
+        for row, (ids, weights) in enumerate(texts):
+            near = np.flatnonzero(score[row] >= least[row] - ROUNDING)
+            cosine = self.cosines(near, ids, weights)
+            best = np.lexsort((near, -cosine))[:k]
+            best = best[cosine[best] > 0]
+            found.append((near[best], cosine[best]))
+        return found
 
 
 def fit_curve(share: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -213,8 +232,11 @@ class Examples:
     def __reduce__(self) -> tuple:
         return Examples, self.sent
 
-    def nearest(self, text: str | None, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        return self.index.nearest(*self.vocabulary.vector(text), NEIGHBOURS, but)
+    def nearest(self, texts: pa.Array, but: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Neighbours of each text and their cosines; ``but`` may name an example to leave out for each."""
+        for i in range(0, len(texts), TOGETHER):
+            some = [self.vocabulary.vector(t) for t in texts[i:i + TOGETHER].to_pylist()]
+            yield from self.index.nearest(some, NEIGHBOURS, but and but[i:i + TOGETHER])
 
     def share(self, near: np.ndarray, cosine: np.ndarray) -> float | None:
         """Share of the neighbours' votes that say toxic."""
@@ -229,15 +251,13 @@ class ToxicityModel:
     curve: tuple[float, float]
     without_terms: float
 
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
-        """Probability, and the nearest examples behind it."""
-        examples = self.examples.value
-        near, cosine = examples.nearest(text)
-        if not len(near):
-            return self.without_terms, []
-        slope, offset = self.curve
-        evidence = [{"doc_id": int(examples.ids[i]), "similarity": float(c), "label": int(examples.labels[i])} for i, c in zip(near[:3], cosine)]
-        return float(1 / (1 + np.exp(-slope * examples.share(near, cosine) - offset))), evidence
+    def score(self, texts: pa.Array) -> Iterator[dict]:
+        """Probability of each text, and the nearest examples behind it."""
+        examples, (slope, offset) = self.examples.value, self.curve
+        for near, cosine in examples.nearest(texts):
+            evidence = [{"doc_id": int(examples.ids[i]), "similarity": float(c), "label": int(examples.labels[i])} for i, c in zip(near[:3], cosine)]
+            score = float(1 / (1 + np.exp(-slope * examples.share(near, cosine) - offset))) if evidence else self.without_terms
+            yield {"score": score, "evidence": evidence}
 
 
 def read_examples(sample: DataFrame, vocabulary: Vocabulary) -> Examples:
@@ -274,7 +294,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = MAX_EXAMPL
     @F.arrow_udf("double")
     def votes(ids: pa.Array, texts: pa.Array) -> pa.Array:
         others = known.value
-        return pa.array([others.share(*others.nearest(t, but=place[d])) for d, t in zip(ids.to_pylist(), texts.to_pylist())], pa.float64())
+        return pa.array([others.share(*found) for found in others.nearest(texts, [place[d] for d in ids.to_pylist()])], pa.float64())
 
     voted = sample.select("doc_id", "label", votes("doc_id", "text").alias("share")).toArrow().sort_by("doc_id").to_pylist()
     shares, label = [r["share"] for r in voted if r["share"] is not None], [r["label"] for r in voted if r["share"] is not None]
@@ -291,7 +311,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     @F.arrow_udf("struct<score: double, evidence: array<struct<doc_id: bigint, similarity: double, label: int>>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([dict(zip(("score", "evidence"), model.score(t.as_py()))) for t in texts], kind)
+            yield pa.array(list(model.score(texts)), kind)
 
     return scored(text)
 

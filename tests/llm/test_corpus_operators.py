@@ -99,10 +99,11 @@ def test_block_max_index_is_exact():
     rng = np.random.default_rng(4)
     dense = rng.random((700, 30)) * (rng.random((700, 30)) < 0.1)
     index = BlockMaxIndex([(np.flatnonzero(v), v[v > 0]) for v in dense], 30)
-    for v in dense[:50]:
-        near, cosine = index.nearest(np.flatnonzero(v), v[v > 0], 15)
+    asked = [(np.flatnonzero(v), v[v > 0]) for v in dense[:50]]
+    for i, (v, (_, cosine), (others, _)) in enumerate(zip(dense, index.nearest(asked, 15), index.nearest(asked, 15, list(range(50))))):
         scores = dense @ v
         assert np.allclose(cosine, np.sort(scores[scores > 0])[::-1][:15])
+        assert i not in others
 
 
 def test_rare_terms_find_toxic_texts(spark):
