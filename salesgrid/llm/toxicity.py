@@ -175,7 +175,7 @@ class BlockMaxIndex:
             at, sizes = places(self.cuts, ids[rare])
             score[row] = np.bincount(self.examples[at], np.repeat(weights[rare], sizes) * self.weights[at], self.size)
         if but:
-            score[np.arange(len(texts)), but] = -2
+            score[np.arange(len(texts)), but] = -np.inf
         bound = np.maximum.reduceat(score, self.starts, axis=1) + asked @ self.most.T
         first, least = bound.argmax(1), np.zeros(len(texts), np.float32)
 
@@ -191,7 +191,7 @@ class BlockMaxIndex:
         for block in range(len(self.starts)):
             open_rows = bound[:, block] >= least - ROUNDING
             read(block, np.flatnonzero(open_rows & (first != block)))
-            score[~open_rows & (first != block), block * BLOCK:(block + 1) * BLOCK] = -2
+            score[~open_rows & (first != block), block * BLOCK:(block + 1) * BLOCK] = -np.inf
         if k < self.size:
             least = np.maximum(least, np.partition(score, -k, axis=1)[:, -k])
         found = []
