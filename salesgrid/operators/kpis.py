@@ -98,7 +98,7 @@ def quotes_per_working_day(
         "issued_quotes_last3months",
         F.lit(w).cast("long").alias("working_days_last3months"),
         round_half_away(F.col("issued_quotes_last3months").cast("double") / F.lit(float(w)), 2).alias("quotes_per_working_day_last3mo"),
-    ).orderBy(F.col("quotes_per_working_day_last3mo").desc())
+    ).orderBy(F.desc_nulls_last("quotes_per_working_day_last3mo"))
 
 
 def _empty_leaderboard(fact: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def tier_distribution(labels: DataFrame, reps: DataFrame, settings: Settings = D
     dense fact is never scanned for a per-rep answer.
     """
     rows = latest_active_outside(labels, reps, settings)
-    return rows.groupBy("budget_tier").agg(F.count_distinct("rep_id").alias("rep_count")).orderBy("budget_tier")
+    return rows.groupBy("budget_tier").agg(F.count_distinct("rep_id").alias("rep_count")).orderBy(F.asc_nulls_last("budget_tier"))
 
 
 def building_type_mix(tiered: DataFrame, project_types: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def building_type_mix(tiered: DataFrame, project_types: DataFrame) -> DataFrame:
     return (
         rows.groupBy("month_start_date", "building_type")
         .agg(total("issued_quote_dollars"))
-        .orderBy("month_start_date", "building_type")
+        .orderBy("month_start_date", F.asc_nulls_last("building_type"))
     )
 
 
@@ -163,7 +163,7 @@ def trailing_tier_distribution(status: DataFrame, reps: DataFrame, settings: Set
     return (
         per_rule.groupBy("trailing_rule", "three_month_booked_tier")
         .agg(F.count_distinct("rep_id").alias("rep_count"))
-        .orderBy("trailing_rule", "three_month_booked_tier")
+        .orderBy("trailing_rule", F.asc_nulls_last("three_month_booked_tier"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesgrid.operators.quality import quarantine_reasons
-from salesgrid.plans.store import SnapshotStore
+from salesgrid.plans.store import StoredTables
 
 
 def quarantine(
@@ -14,25 +14,16 @@ def quarantine(
 ) -> DataFrame:
     """Write clean and quarantined current rows of both facts, then count rows per reason.
 
-    Each fact is labelled once and written partitioned by reason, so the clean and quarantined
+    Each fact is labelled once and stored in a part for each reason, so the clean and quarantined
     sets are one pass and together always equal the current rows. Counts are read back from
     what was written.
     """
-    store = SnapshotStore(spark, root)
+    tables = StoredTables(spark, root)
     counts = []
-    with store.transaction() as tx:
-        for name, current, kind in (("fact_quote_events", quotes_now, "quote"), ("fact_booked_sales_lines", lines_now, "line")):
-            labelled = quarantine_reasons(current, kind, customers, project_types)
-            written = tx.write(name, labelled, partition_by=["reason"])
-            counts.append(written.groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-                          .select(F.lit(name).alias("table_name"), "reason", "row_count"))
-        tx.commit({})
+    for name, current, kind in (("fact_quote_events", quotes_now, "quote"), ("fact_booked_sales_lines", lines_now, "line")):
+        written = tables.write(name, quarantine_reasons(current, kind, customers, project_types), F.col("reason"))
+        counts.append(written.groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "reason", "row_count"))
+    tables.publish()
     return counts[0].unionByName(counts[1])
 
-
-def clean_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return SnapshotStore(spark, root).read(table).where(F.col("reason") == "clean").drop("reason")
-
-
-def quarantined_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return SnapshotStore(spark, root).read(table).where(F.col("reason") != "clean")

@@ -8,15 +8,19 @@ result without collecting it. Jobs that keep durable state write it under the se
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from salesgrid.config import DEFAULT, KEYS
+from salesgrid.config import DEFAULT, Settings
 from salesgrid.operators import calendar as cal
 from salesgrid.operators import analytics, kpis, measures, quality, reports, tiers
 from salesgrid.operators import timeseries as ts
-from salesgrid.plans import refresh
+from salesgrid.plans import current_state, incremental, kpi_reports, monthly, refresh
+from salesgrid.plans.incremental import month_part
 from salesgrid.plans.model import SalesModel
+from salesgrid.plans.store import StoredTables
 from salesgrid.session import ensure_utc, new_work_dir, state_dir
 from salesgrid.sources.tables import read_table
 
@@ -31,7 +35,7 @@ def _model(spark: SparkSession, folder: str) -> SalesModel:
 
 def daily_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse daily fact, one row per series and activity day of current quotes and lines, written as a table."""
-    return refresh.publish(spark, state_dir(spark, folder, "daily-fact"), refresh.write_daily, _model(spark, folder).daily)
+    return refresh.publish(spark, state_dir(spark, folder, "daily-fact"), refresh.DAILY_TABLE, _model(spark, folder).daily)
 
 
 def monthly_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +78,8 @@ def rep_month_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def tiered_monthly_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The final 27-column monthly fact, written as a table."""
-    return refresh.publish(spark, state_dir(spark, folder, "monthly-fact"), refresh.write_monthly, _model(spark, folder).tiered)
+    root = state_dir(spark, folder, "monthly-fact")
+    return refresh.publish(spark, root, refresh.MONTHLY_TABLE, _model(spark, folder).tiered, month_part("month_start_date"))
 
 
 # ---------------------------------------------------------------- KPI queries
@@ -212,8 +217,6 @@ def scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def drill_through_rows(spark: SparkSession, folder: str, month=None, home_branch_id: int = 1001) -> DataFrame:
     """Daily rows with names behind one branch-month figure (default March 2026, branch 1001)."""
-    from datetime import date
-
     m = _model(spark, folder)
     i = m.inputs
     return reports.drill_through_rows(
@@ -223,8 +226,6 @@ def drill_through_rows(spark: SparkSession, folder: str, month=None, home_branch
 
 def goal_pacing(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Month-to-date pacing against a goal pro-rated by elapsed business days (default 2026-03-16)."""
-    from datetime import date
-
     m = _model(spark, folder)
     return reports.goal_pacing(m.lines_with("rep_id", "booked_date", "revenue_amt"), m.inputs.goals, m.inputs.reps,
                                as_of or date(2026, 3, 16), m.settings)
@@ -359,42 +360,55 @@ def approx_attainment_percentiles(spark: SparkSession, folder: str) -> DataFrame
 
 def merge_quote_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state quote table, built by merging the extract log batch by batch."""
-    from salesgrid.plans.current_state import merge_log_in_batches
-
     m = _model(spark, folder)
-    return merge_log_in_batches(spark, m.inputs.quotes, "quote_id", state_dir(spark, folder, "current-quotes"))
+    return current_state.merge_log_in_batches(spark, m.inputs.quotes, "quote_id", state_dir(spark, folder, "current-quotes"))
 
 
 def merge_booked_line_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state booked-line table, built by merging line versions batch by batch."""
-    from salesgrid.plans.current_state import merge_log_in_batches
-
     m = _model(spark, folder)
-    return merge_log_in_batches(spark, m.inputs.lines, "order_line_id", state_dir(spark, folder, "current-lines"))
+    return current_state.merge_log_in_batches(spark, m.inputs.lines, "order_line_id", state_dir(spark, folder, "current-lines"))
 
 
 def incremental_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily fact maintained run by run from the extract logs, one run per month of extracts."""
-    from salesgrid.plans.current_state import extract_day_range, month_ends
-    from salesgrid.plans.incremental import daily_fact_maintainer, run_nightly
-
+    """Daily fact maintained from the extract logs: the history first, then one run for each night."""
     m = _model(spark, folder)
     root = state_dir(spark, folder, "incremental-daily")
-    days = [extract_day_range(m.inputs.quotes), extract_day_range(m.inputs.lines)]
-    days = [d for d in days if d is not None]
-    if days:
-        first = min(d[0] for d in days)
-        last = max(d[1] for d in days)
-        for through in month_ends(first, last):
-            run_nightly(spark, root, m.inputs.quotes, m.inputs.lines, through)
-    result = daily_fact_maintainer(spark, root).result()
+    for first, last in _pending(spark, root, m):
+        incremental.run_nightly(spark, root, m.inputs.quotes, m.inputs.lines, first, last)
+    result = incremental.stored_daily_fact(spark, root)
     return result if result is not None else m.daily
 
 
-def refresh_activity_facts(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_monthly_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Tiered monthly fact maintained from the extract logs, of which each night rewrites only what it changes."""
+    m = _model(spark, folder)
+    root = state_dir(spark, folder, "incremental-monthly")
+    for first, last in _pending(spark, root, m):
+        monthly.run_nightly(spark, root, m.inputs.quotes, m.inputs.lines, m.inputs.goals, m.inputs.reps, first, last, m.settings)
+    result = monthly.stored_monthly_fact(spark, root)
+    return result if result is not None else m.tiered
+
+
+def _pending(spark: SparkSession, root: str, m: SalesModel):
+    applied = StoredTables(spark, root).note.get("applied_through")
+    return current_state.pending_batches(current_state.extract_days(m.inputs.quotes, m.inputs.lines), applied and date.fromisoformat(applied))
+
+
+def refresh_activity_facts(spark: SparkSession, folder: str, calendar_start: date = DEFAULT.calendar_start, calendar_end: date = DEFAULT.calendar_end) -> DataFrame:
     """Full refresh: publish the daily and tiered monthly facts together; one summary row each."""
     m = _model(spark, folder)
-    return refresh.refresh_activity_facts(spark, m.inputs, state_dir(spark, folder, "facts"), m.settings)
+    return refresh.refresh_activity_facts(spark, m.inputs, state_dir(spark, folder, "facts"), _calendar(calendar_start, calendar_end))
+
+
+def publish_kpi_reports(spark: SparkSession, folder: str, calendar_start: date = DEFAULT.calendar_start, calendar_end: date = DEFAULT.calendar_end) -> DataFrame:
+    """Bring the stored facts up to date and publish the six KPI reports from them; one summary row each."""
+    m = _model(spark, folder)
+    return kpi_reports.publish_kpi_reports(spark, m.inputs, state_dir(spark, folder, "kpi-reports"), _calendar(calendar_start, calendar_end))
+
+
+def _calendar(start: date, end: date) -> Settings:
+    return replace(DEFAULT, calendar_start=start, calendar_end=end)
 
 
 def quarantine_raw_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,5 +427,3 @@ def predict_quote_acceptance(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return predict(m.inputs.quotes, m.inputs.customers, m.inputs.reps)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "KEYS", "DEFAULT"}]

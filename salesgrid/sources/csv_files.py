@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesgrid.plans.store import SnapshotStore
+from salesgrid.plans.store import StoredTables
 from salesgrid.schemas import RAW_SCHEMAS, RAW_TABLES
 
 CSV_OPTIONS = {
@@ -38,13 +38,12 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 def load_csv_tables(spark: SparkSession, csv_folder: str, target_root: str, tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Load ``<csv_folder>/<table>.csv`` for each table into typed Parquet tables published together;
     return the row count loaded per table."""
-    store = SnapshotStore(spark, target_root)
+    store = StoredTables(spark, target_root)
     counts = []
-    with store.transaction() as tx:
-        for table in tables:
-            loaded = tx.write(table, read_csv_table(spark, f"{csv_folder.rstrip('/')}/{table}.csv", table))
-            counts.append(loaded.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count")))
-        tx.commit({"tables": list(tables)})
+    for table in tables:
+        loaded = store.write(table, read_csv_table(spark, f"{csv_folder.rstrip('/')}/{table}.csv", table))
+        counts.append(loaded.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count")))
+    store.publish()
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

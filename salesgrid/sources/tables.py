@@ -23,6 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def file_state(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> str:
+    """A number that changes whenever a file of one of the tables is written, added or removed.
+
+    It comes from the listing alone; no file is opened.
+    """
+    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in tables]
+    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+    row = files.agg(F.count("*"), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The raw tables one refresh reads. Frames are lazy; nothing is scanned until an action."""

@@ -1,19 +1,23 @@
-"""Stored-state jobs: merges are order-free and idempotent, incremental runs equal a full rebuild,
-and published snapshots switch atomically."""
+"""Stored-state jobs: merges are order-free and idempotent, incremental runs equal a full rebuild and write only what
+they change, and published tables switch together."""
 
 from __future__ import annotations
 
-import uuid
+from datetime import date
+from functools import partial
 
 import pytest
-from conftest import data_dir, line, make_inputs, quote
+from conftest import data_dir, goal, line, make_inputs, quote
 
 from salesgrid.operators import activity
 from salesgrid.operators.versions import latest_versions, merge_versions
-from salesgrid.plans import incremental as inc
 from salesgrid import queries as Q
-from salesgrid.plans.current_state import merge_log_in_batches
-from salesgrid.plans.store import MARKERS, ConflictError, SnapshotStore
+from salesgrid.operators import tiers, timeseries
+from salesgrid.plans import incremental as inc
+from salesgrid.plans import monthly
+from salesgrid.plans.current_state import merge_batch, merge_log_in_batches, pending_batches
+from salesgrid.plans.kpi_reports import CONTROL_COLUMNS
+from salesgrid.plans.store import StoredTables
 from salesgrid.session import new_work_dir, state_dir
 
 
@@ -45,82 +49,102 @@ def test_merge_is_order_free_and_idempotent(spark):
     assert whole.count() == 4
 
 
+def booked_rows():
+    """Made-up order lines: a credit, a correction that moves a line to another month, and one without a rep."""
+    return [
+        line(10, "2025-03-10", revenue=5, extracted="2025-03-11 02:00:00"),
+        line(10, "2025-03-10", revenue=-5, extracted="2025-04-11 02:00:00"),
+        line(11, "2025-01-31", revenue=9, rep=None, extracted="2025-04-01 02:00:00"),
+        line(12, "2025-06-01", revenue=None, project=7, extracted="2025-06-02 02:00:00"),
+        line(12, "2025-08-01", revenue=8, project=8, extracted="2025-08-02 02:00:00"),
+    ]
+
+
+def nights(*days: str):
+    """First and last extract date of each batch; the first batch takes all before it."""
+    dates = [date.fromisoformat(d) for d in days]
+    return list(zip([None, *dates], dates))
+
+
+def until(log, day):
+    return log.where(f"extracted_at < timestamp '{day}' + interval 1 day")
+
+
 def test_incremental_daily_fact_equals_rebuild_after_each_batch(spark):
-    rows = log_rows()
-    lines = [line(10, "2025-03-10", revenue=5, extracted="2025-03-11 02:00:00"),
-             line(10, "2025-03-10", revenue=-5, extracted="2025-04-11 02:00:00"),
-             line(11, "2025-01-31", revenue=9, rep=None, extracted="2025-04-01 02:00:00")]
-    inputs = make_inputs(spark, quotes=rows, lines=lines)
+    inputs = make_inputs(spark, quotes=log_rows(), lines=booked_rows())
     root = new_work_dir(spark, "test-incremental")
-    days = ["2025-02-02", "2025-03-13", "2025-04-03", "2025-04-20"]
-    from datetime import date
-
-    for day in days:
-        inc.run_nightly(spark, root, inputs.quotes, inputs.lines, date.fromisoformat(day))
-        cut = f"extracted_at < timestamp '{day}' + interval 1 day"
-        expected = activity.daily_fact(inputs.quotes.where(cut), inputs.lines.where(cut))
-        assert same_rows(inc.daily_fact_maintainer(spark, root).result(), expected), day
-    before = inc.daily_fact_maintainer(spark, root).result().collect()
-    assert inc.run_nightly(spark, root, inputs.quotes, inputs.lines, date.fromisoformat(days[-1])) is None
-    job = inc.daily_fact_maintainer(spark, root)
-    job.apply({"current_quotes": inputs.quotes, "current_lines": inputs.lines}, {"applied_through": days[-1]})
-    assert sorted(map(tuple, job.result().collect()), key=str) == sorted(map(tuple, before), key=str)
-
-
-def test_snapshot_readers_see_only_committed_versions(spark):
-    root = new_work_dir(spark, f"test-store-{uuid.uuid4().hex[:6]}")
-    store = SnapshotStore(spark, root)
-    assert store.latest() is None
-    with store.transaction() as tx:
-        tx.write("t", spark.range(3))
-        tx.commit({"n": 3})
-    with store.transaction() as tx:
-        tx.write("t", spark.range(10))
-        # not committed: a stopped run
-    assert store.read("t").count() == 3
-    assert store.latest()[1]["n"] == 3
+    for first, last in nights("2025-03-13", "2025-04-03", "2025-04-11", "2025-08-02"):
+        assert inc.run_nightly(spark, root, inputs.quotes, inputs.lines, first, last)
+        assert same_rows(inc.stored_daily_fact(spark, root), activity.daily_fact(until(inputs.quotes, last), until(inputs.lines, last))), last
+    before = StoredTables(spark, root)
+    assert not inc.run_nightly(spark, root, inputs.quotes, inputs.lines, date(2025, 8, 2), date(2025, 8, 2))
+    assert not inc.apply_batch(spark, root, inc.DAILY, {"current_quotes": inputs.quotes, "current_lines": inputs.lines})
+    assert StoredTables(spark, root).version == before.version
+
+
+def test_incremental_monthly_fact_equals_rebuild_and_keeps_other_months(spark):
+    goals = [goal(f"2025-{m:02}-01", 100) for m in range(1, 13)]
+    inputs = make_inputs(spark, quotes=log_rows(), lines=booked_rows(), goals=goals)
+    root = new_work_dir(spark, "test-monthly")
+    run = partial(monthly.run_nightly, spark, root, inputs.quotes, inputs.lines)
+    folders = {}
+    for first, last in nights("2025-04-03", "2025-04-11", "2025-04-20", "2025-06-02", "2025-08-02"):
+        run(inputs.goals, inputs.reps, first, last)
+        daily = activity.daily_fact(until(inputs.quotes, last), until(inputs.lines, last))
+        expected = tiers.tiered_monthly_fact(timeseries.dense_monthly(daily), inputs.goals, inputs.reps)
+        assert same_rows(monthly.stored_monthly_fact(spark, root), expected), last
+        folders[last] = StoredTables(spark, root).parts(monthly.MONTHLY)
+    april, late = folders[date(2025, 4, 3)], folders[date(2025, 4, 11)]
+    assert [m for m in april if april[m] == late[m]] == ["2025-01", "2025-02"]  # a correction of March changes the rest
+    new_series, gone = folders[date(2025, 6, 2)], folders[date(2025, 8, 2)]
+    before = folders[date(2025, 4, 20)]
+    assert new_series["2025-01"][:-1] == before["2025-01"]  # its empty rows are added to earlier months
+    assert not any(set(gone[m]) & set(new_series[m]) for m in gone)  # the series of June vanished from every month
+    assert not run(inputs.goals, inputs.reps, date(2025, 8, 2), date(2025, 8, 2))
+    run(inputs.goals.limit(0), inputs.reps, date(2025, 8, 2), date(2025, 8, 2))
+    assert monthly.stored_monthly_fact(spark, root).where("has_monthly_goal_flag = 1").isEmpty()
+
+
+def test_a_batch_rewrites_only_parts_that_hold_its_ids(spark):
+    log = make_inputs(spark, quotes=[quote(i, "2025-03-10", extracted="2025-03-11 02:00:00") for i in range(60)]).quotes
+    tables = StoredTables(spark, new_work_dir(spark, "test-parts"))
+    merge_batch(tables, "current", log, "quote_id")
+    before = tables.parts("current")
+    later = make_inputs(spark, quotes=[quote(7, "2025-03-10", amount=1, extracted="2025-03-12 02:00:00")]).quotes
+    changed, replaced = merge_batch(tables, "current", later, "quote_id")
+    assert (changed.count(), replaced.count()) == (1, 1)
+    after = tables.parts("current")
+    assert sum(before[p] != after[p] for p in before) == 1 and set(before) == set(after)
+    assert same_rows(tables.read("current"), latest_versions(log.union(later), "quote_id").select(*tables.read("current").columns))
+    assert merge_batch(tables, "current", later, "quote_id") is None
+
+
+def test_readers_see_only_published_tables(spark):
+    root = new_work_dir(spark, "test-store")
+    run = StoredTables(spark, root)
+    assert run.read("t") is None
+    run.write("t", spark.range(3))
+    run.write("empty", spark.range(0), inc.F.lit("x"))
+    assert StoredTables(spark, root).read("t") is None
+    run.publish(n=3)
+    StoredTables(spark, root).write("t", spark.range(10))  # a run that stops before it publishes
+    found = StoredTables(spark, root)
+    assert (found.read("t").count(), found.read("empty").count(), found.note) == (3, 0, {"n": 3})
+
+
+def test_nights_are_applied_in_order():
+    days = [date(2025, 3, d) for d in (1, 2, 5, 6)]
+    assert list(pending_batches(days, None, 2)) == [(None, days[1]), (days[2], days[2]), (days[3], days[3])]
+    assert list(pending_batches(days, days[2])) == [(days[2], days[2]), (days[3], days[3])]
+    assert list(pending_batches([], None)) == []
 
 
 def test_rows_extracted_later_on_an_applied_day_are_merged(spark):
     root = new_work_dir(spark, "test-same-day")
     night = quote(1, "2025-03-10", extracted="2025-03-11 02:00:00")
     evening = quote(2, "2025-03-10", extracted="2025-03-11 20:00:00")
-    merge_log_in_batches(spark, make_inputs(spark, quotes=[night]).quotes, "quote_id", f"{root}/merged")
-    both = make_inputs(spark, quotes=[night, evening])
-    assert merge_log_in_batches(spark, both.quotes, "quote_id", f"{root}/merged").count() == 2
-
-    from datetime import date
-
-    day = date(2025, 3, 11)
-    inc.run_nightly(spark, f"{root}/daily", make_inputs(spark, quotes=[night]).quotes, both.lines, day)
-    inc.run_nightly(spark, f"{root}/daily", both.quotes, both.lines, day)
-    assert same_rows(inc.daily_fact_maintainer(spark, f"{root}/daily").result(), activity.daily_fact(both.quotes, both.lines))
-
-
-def test_overlapping_runs_cannot_both_commit(spark):
-    store = SnapshotStore(spark, new_work_dir(spark, "test-conflict"))
-    with store.transaction() as slow, store.transaction() as fast:
-        fast.write("t", spark.range(5))
-        slow.write("t", spark.range(2))
-        fast.commit()
-        with pytest.raises(ConflictError):
-            slow.commit()
-    assert store.read("t").count() == 5
-
-
-def test_a_half_written_marker_is_not_seen(spark):
-    root = new_work_dir(spark, "test-marker")
-    store = SnapshotStore(spark, root)
-    with store.transaction() as tx:
-        tx.write("t", spark.range(4))
-        tx.commit()
-    fs, path = store._fs(f"{root}/{MARKERS}/.000000000002-stopped")
-    fs.create(path, False).close()  # what a run leaves that stops while it fills its marker
-    assert store.read("t").count() == 4
-    with store.transaction() as tx:
-        tx.write("t", spark.range(6))
-        tx.commit()
-    assert store.read("t").count() == 6
+    merge_log_in_batches(spark, make_inputs(spark, quotes=[night]).quotes, "quote_id", root)
+    assert merge_log_in_batches(spark, make_inputs(spark, quotes=[night, evening]).quotes, "quote_id", root).count() == 2
 
 
 def test_merged_tables_equal_latest_versions_and_are_found_again(spark):
@@ -129,7 +153,38 @@ def test_merged_tables_equal_latest_versions_and_are_found_again(spark):
                                      (Q.merge_booked_line_corrections, "current-lines", "fact_booked_sales_lines", "order_line_id")):
         merged = job(spark, folder)
         assert same_rows(merged, latest_versions(spark.read.parquet(f"{folder}/{table}.parquet"), key).select(*merged.columns))
-        store = SnapshotStore(spark, state_dir(spark, folder, purpose))
-        version = store.latest()
+        version = StoredTables(spark, state_dir(spark, folder, purpose)).version
         job(spark, folder)
-        assert store.latest() == version  # nothing new, so nothing is written
+        assert StoredTables(spark, state_dir(spark, folder, purpose)).version == version  # nothing new, so nothing is written
+
+
+@pytest.mark.parametrize("job", ["incremental_daily_fact", "incremental_monthly_fact"])
+def test_incremental_jobs_equal_full_ones(spark, job):
+    folder = data_dir("sf0.001")
+    found, expected = getattr(Q, job)(spark, folder), {"incremental_daily_fact": Q.daily_fact, "incremental_monthly_fact": Q.tiered_monthly_fact}[job](spark, folder)
+    assert found.columns == expected.columns and same_rows(found, expected)
+
+
+def test_published_reports_equal_the_queries_and_follow_their_inputs(spark):
+    folder = data_dir("sf0.001")
+    found = {r.report_name: r for r in Q.publish_kpi_reports(spark, folder).collect()}
+    tables = StoredTables(spark, state_dir(spark, folder, "kpi-reports"))
+    for name, column in CONTROL_COLUMNS.items():
+        expected = getattr(Q, name)(spark, folder)
+        assert same_rows(tables.read(name), expected), name
+        assert found[name].row_count == expected.count() and found[name].control_total == (expected.agg({column: "sum"}).first()[0] or 0)
+    Q.publish_kpi_reports(spark, folder)
+    again = StoredTables(spark, tables.root)
+    assert again.parts("fact_rep_activity_monthly") == tables.parts("fact_rep_activity_monthly")  # inputs are unchanged
+    shorter = Q.publish_kpi_reports(spark, folder, calendar_end=date(2025, 6, 30)).collect()
+    assert {r.report_name: r.row_count for r in shorter}["kpi_booked_vs_prior"] == 6
+
+
+def test_refresh_totals_agree(spark):
+    folder = data_dir("sf0.001")
+    daily, stored = (r.asDict() for r in Q.refresh_activity_facts(spark, folder).collect())
+    fact = Q.daily_fact(spark, folder)
+    keys = " and ".join(f"{k} is not null" for k in timeseries.KEYS)
+    inside = timeseries.in_calendar(fact).where(keys).agg({"booked_sales_dollars": "sum"}).first()[0]
+    assert daily["booked_sales_dollars"] == fact.agg({"booked_sales_dollars": "sum"}).first()[0]
+    assert daily["row_count"] == fact.count() and stored["booked_sales_dollars"] == inside
