@@ -133,6 +133,28 @@ def dense_totals(events: DataFrame, by: list[str], grain: Grain = MONTH, setting
     return grid.select(*by, p, *values).select(*by, p, *MEASURES, *_comparisons(by, grain, TOTAL_MONEY))
 
 
+def one_month(events: DataFrame, month: date, settings: Settings = DEFAULT) -> DataFrame:
+    """The dense monthly fact's rows of one month, from events or daily rows.
+
+    Each column is a sum over the months it covers, so one aggregation per series gives the row without a grid.
+    """
+    ago = F.months_between(F.lit(month), D.month_start(F.col("activity_date"))).cast("int")
+    known = F.lit(True)
+    for k in KEYS:
+        known = known & F.col(k).isNotNull()
+
+    def within(m: str, first: int, last: int) -> Column:
+        return F.coalesce(_typed(m, F.sum(F.when(known & F.col("_ago").between(first, last), F.col(m)))), _zero(m))
+
+    return in_calendar(events, settings).withColumn("_ago", ago).groupBy(*KEYS).agg(
+        F.lit(month).alias(MONTH.period_col),
+        *[within(m, 0, 0).alias(m) for m in MEASURES],
+        *[within(m, 1, 1).alias(m + MONTH.prior_suffix) for m in COMPARED],
+        *[within(m, 1, 3).alias(m + MONTH.last3_suffix) for m in COMPARED],
+        within("booked_sales_dollars", 1, 12).alias("booked_sales_dollars" + MONTH.last12_suffix),
+    )
+
+
 def dense_monthly(daily: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Every active series times every calendar month, without the goal flag."""
     return dense_from_series(series_periods(daily, MONTH, settings), MONTH, month_list(settings))

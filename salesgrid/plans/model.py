@@ -79,6 +79,22 @@ class SalesModel:
         found = timeseries.dense_totals(activity.events(quotes, lines), list(by), grain, self.settings)
         return found if quote_money else found.drop(*[c for c in found.columns if c.startswith(("issued_quote_dollars", "issued_quote_direct_margin"))])
 
+    @cached_property
+    def latest(self) -> DataFrame:
+        """The calendar's last month of the dense fact, built alone and without quote amounts."""
+        absent = F.lit(None).cast("decimal(12,2)")
+        quotes = self.quotes_with(*KEYS, "issued_date", "accepted_date").select("*", absent.alias("quote_amount"), absent.alias("quote_direct_margin"))
+        lines = self.lines_with(*KEYS, "booked_date", "revenue_amt").withColumn("direct_margin_amt", absent)
+        return timeseries.one_month(activity.events(quotes, lines), calendar.month_list(self.settings)[-1], self.settings)
+
+    @cached_property
+    def latest_status(self) -> DataFrame:
+        return tiers.rep_month_status(self.latest, self.inputs.goals, self.inputs.reps)
+
+    @cached_property
+    def latest_labels(self) -> DataFrame:
+        return tiers.rep_month_labels(self.latest_status, self.settings)
+
     @cached_property
     def monthly(self) -> DataFrame:
         return timeseries.with_goal_flag(self.dense, self.inputs.goals)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesgrid.config import DEFAULT, Settings
 from salesgrid.operators import calendar as cal
-from salesgrid.operators import analytics, kpis, measures, quality, reports, tiers
+from salesgrid.operators import analytics, attribution, focus_model, indicators, kpis, measures, quality, reports, selections, tiers
 from salesgrid.operators import timeseries as ts
 from salesgrid.plans import current_state, incremental, kpi_reports, monthly, refresh
 from salesgrid.plans.incremental import month_part
@@ -100,12 +100,12 @@ def kpi_direct_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_quotes_per_working_day(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return kpis.quotes_per_working_day(m.measures_fact, m.labels, m.inputs.reps, m.inputs.branches, m.settings)
+    return kpis.quotes_per_working_day(m.latest, m.latest_labels, m.inputs.reps, m.inputs.branches, m.settings)
 
 
 def kpi_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return kpis.tier_distribution(m.labels, m.inputs.reps, m.settings)
+    return kpis.tier_distribution(m.latest_labels, m.inputs.reps, m.settings)
 
 
 def kpi_building_type_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def kpi_building_type_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_trailing_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return kpis.trailing_tier_distribution(m.status, m.inputs.reps, m.settings)
+    return kpis.trailing_tier_distribution(m.latest_status, m.inputs.reps, m.settings)
 
 
 def active_rep_headcount(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,7 +337,7 @@ def branch_goal_attainment(spark: SparkSession, folder: str) -> DataFrame:
 
 def coaching_candidates(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return analytics.coaching_candidates(m.status, m.labels, m.inputs.goals, m.inputs.reps, m.settings)
+    return analytics.coaching_candidates(m.latest_status, m.latest_labels, m.inputs.goals, m.inputs.reps, m.settings)
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,3 +427,40 @@ def predict_quote_acceptance(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return predict(m.inputs.quotes, m.inputs.customers, m.inputs.reps)
 
+
+
+# ---------------------------------------------------------------- selections, attribution and prediction
+
+
+def segment_measures(spark: SparkSession, folder: str, chosen: list[selections.Selection] | None = None) -> DataFrame:
+    """Report measures per customer segment; by default for the last month, quarter and year."""
+    m = _model(spark, folder)
+    fact = m.totals("home_branch_id", "rep_id", "customer_id")
+    return selections.segment_measures(fact, m.inputs.customers, chosen or selections.latest_periods(m.settings), m.settings)
+
+
+def booked_by_branch_of_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked dollars by the branch a rep belonged to on the day, beside the branch stamped on each line."""
+    m = _model(spark, folder)
+    lines = m.lines_with("rep_id", "home_branch_id", "booked_date", "revenue_amt")
+    return attribution.booked_by_branch_of_record(lines, read_table(spark, folder, "rep_branch_history"), m.settings)
+
+
+def quote_to_booking_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """How many quotes of each issue month and branch became orders, accepted or not."""
+    m = _model(spark, folder)
+    return attribution.quote_to_booking_conversion(
+        m.quotes_with("home_branch_id", "issued_date", "accepted_date"), m.lines_with("revenue_amt"), read_table(spark, folder, "quote_booking_links"), m.settings)
+
+
+def leading_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of every monthly measure of a rep with the dollars booked one to three months later."""
+    m = _model(spark, folder)
+    return indicators.leading_indicators(m.tiered, m.inputs.reps, m.settings)
+
+
+def predict_high_focus(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a rep ends a month of 2026 in the high-focus tier, as known when the month starts."""
+    m = _model(spark, folder)
+    tiered = tiers.rep_month_tiers(m.status, m.settings)
+    return focus_model.predict_high_focus(focus_model.focus_features(m.inputs.quotes, m.inputs.lines, tiered, m.inputs.reps))

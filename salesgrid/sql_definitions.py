@@ -629,8 +629,79 @@ def _column_rules_sql() -> str:
 CHECK_COLUMN_RULES_SQL = _column_rules_sql()
 
 # Every (query name, statement) pair defined above.
+SEGMENT_MEASURES_SQL = f"""WITH {_TIERED},
+chosen AS (
+    SELECT * FROM (VALUES ('month', {LATEST}), ('quarter', {LATEST} - INTERVAL 2 MONTH), ('year', {LATEST} - INTERVAL 11 MONTH)) AS v(selection, since)
+),
+days AS (
+    SELECT selection, count(DISTINCT month_start_date) AS months, sum(is_business_day) AS days
+    FROM chosen JOIN cal ON month_start_date >= since GROUP BY selection
+)
+SELECT selection, customer_segment,
+       CASE WHEN any_value(months) = 1 THEN sum(booked_sales_dollars) END AS booked_dollars,
+       coalesce(sum(accepted_quote_count)::DOUBLE / nullif(sum(issued_quote_count), 0), 0) AS closed_rate,
+       coalesce(sum(booked_sales_direct_margin)::DOUBLE / nullif(sum(booked_sales_dollars), 0)::DOUBLE, 0) AS direct_margin_pct,
+       coalesce(sum(issued_quote_count)::DOUBLE / nullif(count(DISTINCT rep_id) * any_value(days), 0), 0) AS quotes_per_rep_per_day
+FROM tiered JOIN chosen ON month_start_date >= since JOIN days USING (selection) LEFT JOIN dim_customer_account USING (customer_id)
+GROUP BY selection, customer_segment"""
+
+BOOKED_BY_BRANCH_OF_RECORD_SQL = f"""WITH {_BASE},
+booked AS (
+    SELECT order_line_id, rep_id, date_trunc('month', booked_date)::DATE AS month_start_date, home_branch_id AS stamped, revenue_amt, booked_date
+    FROM cl WHERE booked_date BETWEEN {CAL_START} AND {CAL_END}
+),
+credited AS (
+    SELECT b.*, CASE WHEN h.rep_id IS NULL THEN b.stamped ELSE h.home_branch_id END AS of_record
+    FROM booked b ASOF LEFT JOIN (SELECT DISTINCT * FROM rep_branch_history) h ON b.rep_id = h.rep_id AND b.booked_date >= h.effective_from
+)
+SELECT month_start_date, home_branch_id, coalesce(sum(of_record_amt), 0) AS booked_of_record, coalesce(sum(stamped_amt), 0) AS booked_as_stamped
+FROM (
+    SELECT month_start_date, of_record AS home_branch_id, revenue_amt AS of_record_amt, NULL AS stamped_amt FROM credited
+    UNION ALL
+    SELECT month_start_date, stamped, NULL, revenue_amt FROM credited
+) GROUP BY ALL"""
+
+QUOTE_TO_BOOKING_CONVERSION_SQL = f"""WITH {_BASE},
+quotes AS (
+    SELECT quote_id, date_trunc('month', issued_date)::DATE AS issue_month, home_branch_id, accepted_date,
+           EXISTS (SELECT 1 FROM quote_booking_links l JOIN cl USING (order_line_id) WHERE l.quote_id = cq.quote_id) AS booked
+    FROM cq WHERE issued_date BETWEEN {CAL_START} AND {CAL_END}
+),
+dollars AS (
+    SELECT issue_month, t.home_branch_id, sum(revenue_amt) AS booked_sales_dollars
+    FROM (SELECT DISTINCT issue_month, home_branch_id, order_line_id FROM quotes JOIN quote_booking_links USING (quote_id)) t JOIN cl USING (order_line_id)
+    GROUP BY ALL
+)
+SELECT q.issue_month, q.home_branch_id, count(*) AS issued_count, count(accepted_date) AS accepted_count, count(*) FILTER (booked) AS booked_count,
+       count(*) FILTER (accepted_date IS NOT NULL AND NOT booked) AS accepted_not_booked, count(*) FILTER (booked) / count(*) AS conversion_rate,
+       coalesce(any_value(d.booked_sales_dollars), 0) AS booked_sales_dollars
+FROM quotes q LEFT JOIN dollars d ON q.issue_month = d.issue_month AND q.home_branch_id IS NOT DISTINCT FROM d.home_branch_id
+GROUP BY q.issue_month, q.home_branch_id"""
+
+LEADING_INDICATORS_SQL = f"""WITH {_TIERED},
+reps_by_month AS (
+    SELECT rep_id, month_start_date AS m, {", ".join(f"sum({c})::DOUBLE AS {c}" for c in MEASURES)}
+    FROM tiered JOIN dim_sales_rep r USING (rep_id)
+    WHERE budget_tier <> 'NA' AND job_family_grouping = 'Outside Sales' GROUP BY rep_id, month_start_date
+),
+long AS (UNPIVOT reps_by_month ON {", ".join(MEASURES)} INTO NAME indicator VALUE x),
+grid AS (
+    SELECT indicator, lead_months FROM unnest([{", ".join(f"'{c}'" for c in MEASURES)}]) AS i(indicator), unnest([1, 2, 3]) AS l(lead_months)
+),
+pairs AS (
+    SELECT indicator, lead_months, x, r.booked_sales_dollars AS y
+    FROM long, unnest([1, 2, 3]) AS l(lead_months), reps_by_month r WHERE r.rep_id = long.rep_id AND r.m = long.m + to_months(lead_months::INT)
+)
+SELECT indicator, lead_months::INT AS lead_months, count(y) AS pair_count,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM grid LEFT JOIN pairs USING (indicator, lead_months) GROUP BY indicator, lead_months"""
+
 SQL_BY_QUERY: dict[str, str] = {
     "daily_fact": DAILY_FACT_SQL,
+    "segment_measures": SEGMENT_MEASURES_SQL,
+    "booked_by_branch_of_record": BOOKED_BY_BRANCH_OF_RECORD_SQL,
+    "quote_to_booking_conversion": QUOTE_TO_BOOKING_CONVERSION_SQL,
+    "leading_indicators": LEADING_INDICATORS_SQL,
     "monthly_fact": MONTHLY_FACT_SQL,
     "termination_repress": TERMINATION_REPRESS_SQL,
     "rep_month_rollup": REP_MONTH_ROLLUP_SQL,

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "dim_branch", "dim_sales_rep", "dim_customer_account", "dim_project_type", "dim_holiday",
-    "branch_access", "fact_quote_events", "fact_booked_sales_lines", "fact_rep_goals",
+    "branch_access", "fact_quote_events", "fact_booked_sales_lines", "fact_rep_goals", "rep_branch_history", "quote_booking_links",
 )
 
 
