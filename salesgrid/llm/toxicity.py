@@ -35,7 +35,7 @@ BLOCK = 512
 #: Terms in more than this share of the examples are common.
 COMMON = 1 / 16
 #: Texts that are searched for together.
-TOGETHER = 64
+TOGETHER = 256
 #: More than single precision can change a cosine by.
 ROUNDING = 1e-5
 REMEMBERED = 200_000
