@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -219,18 +220,21 @@ def fit_curve(share: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 class Examples:
     """Labelled examples with their index.
 
-    Only the terms of each example and their counts are sent to the workers, which build the index anew: that is
-    a fraction of its size.
+    Only the terms of each example and their counts are sent to the workers, which build the index when they first
+    need it: that is a fraction of its size.
     """
 
     def __init__(self, vocabulary: Vocabulary, ids: np.ndarray, labels: np.ndarray, ends: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> None:
-        self.sent = vocabulary, ids, labels, ends, terms, counts
         self.vocabulary, self.ids, self.labels = vocabulary, ids, labels
-        parts = zip(np.split(terms, ends[:-1]), np.split(counts, ends[:-1])) if len(ids) else ()
-        self.index = BlockMaxIndex([vocabulary.weighted(t, c.astype(float)) for t, c in parts], len(vocabulary.weight))
+        self.ends, self.terms, self.counts = ends, terms, counts
 
     def __reduce__(self) -> tuple:
-        return Examples, self.sent
+        return Examples, (self.vocabulary, self.ids, self.labels, self.ends, self.terms, self.counts)
+
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        parts = zip(np.split(self.terms, self.ends[:-1]), np.split(self.counts, self.ends[:-1])) if len(self.ids) else ()
+        return BlockMaxIndex([self.vocabulary.weighted(t, c.astype(float)) for t, c in parts], len(self.vocabulary.weight))
 
     def nearest(self, texts: pa.Array, but: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Neighbours of each text and their cosines; ``but`` may name an example to leave out for each."""
@@ -263,21 +267,26 @@ class ToxicityModel:
 def read_examples(sample: DataFrame, vocabulary: Vocabulary) -> Examples:
     """The examples as lists of terms, ordered so that neighbours in the index share their strongest term."""
 
-    @F.arrow_udf("struct<terms: array<int>, counts: array<int>>")
+    kind = pa.struct([("strongest", pa.int32()), ("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
+
+    @F.arrow_udf("struct<strongest: int, terms: array<int>, counts: array<int>>")
     def counted(texts: pa.Array) -> pa.Array:
-        both = [vocabulary.counts(t) for t in texts.to_pylist()]
-        return pa.array([{"terms": i, "counts": n} for i, n in both], pa.struct([("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]))
-
-    found = sample.select("doc_id", "label", counted("text").alias("c")).select("doc_id", "label", "c.*").toArrow().combine_chunks()
-    ids, strongest = found["doc_id"].to_numpy(), []
-    for terms, counts in zip(found["terms"], found["counts"]):
-        terms, weights = vocabulary.weighted(terms.values.to_numpy(), counts.values.to_numpy())
-        strongest.append(terms[np.argmax(weights)] if len(terms) else -1)
-    found = found.take(pa.array(np.lexsort((ids, strongest)))).combine_chunks()
-    terms, counts = (found[c].combine_chunks().flatten().to_numpy() if found.num_rows else np.empty(0, np.int32) for c in ("terms", "counts"))
-    ends = np.cumsum(found["terms"].combine_chunks().value_lengths().to_numpy()) if found.num_rows else np.empty(0, np.int64)
-    small = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-    return Examples(vocabulary, found["doc_id"].to_numpy(), found["label"].to_numpy().astype(float), ends, terms.copy(), small)
+        rows = []
+        for text in texts.to_pylist():
+            terms, counts = vocabulary.counts(text)
+            strongest = int(terms[np.argmax(vocabulary.weighted(terms, counts)[1])]) if len(terms) else -1
+            rows.append({"strongest": strongest, "terms": terms, "counts": counts})
+        return pa.array(rows, kind)
+
+    found = sample.select("doc_id", "label", counted("text").alias("c")).select("doc_id", "label", "c.*").orderBy("strongest", "doc_id").toArrow()
+    counts = [c.flatten().to_numpy() for c in found["counts"].chunks]
+    small = np.min_scalar_type(max((c.max(initial=0) for c in counts), default=0))
+    return Examples(
+        vocabulary, found["doc_id"].to_numpy(), found["label"].to_numpy().astype(float),
+        np.cumsum(np.concatenate([np.empty(0, np.int64), *(c.value_lengths().to_numpy() for c in found["terms"].chunks)]), dtype=np.int64),
+        np.concatenate([np.empty(0, np.int32), *(c.flatten().to_numpy() for c in found["terms"].chunks)]),
+        np.concatenate([np.empty(0, small), *(c.astype(small) for c in counts)]),
+    )
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> ToxicityModel:
