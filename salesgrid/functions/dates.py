@@ -30,19 +30,5 @@ def month_end(d: Column) -> Column:
     return F.last_day(d)
 
 
-def quarter_start(d: Column) -> Column:
-    return F.trunc(d, "quarter")
-
-
 def year_month(d: Column) -> Column:
     return F.date_format(d, "yyyy-MM")
-
-
-def months_between_starts(later: Column, earlier: Column) -> Column:
-    """Whole months from ``earlier``'s month to ``later``'s month."""
-    return (F.year(later) * 12 + F.month(later)) - (F.year(earlier) * 12 + F.month(earlier))
-
-
-def utc_date(ts: Column) -> Column:
-    """Calendar date of a UTC timestamp (the session time zone is UTC)."""
-    return F.to_date(ts)

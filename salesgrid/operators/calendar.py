@@ -55,11 +55,6 @@ def holiday_calendar(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def calendar_months(spark: SparkSession, settings: Settings = DEFAULT) -> DataFrame:
-    """Distinct month starts of the calendar, with each month's working days."""
-    return working_days_by(build_calendar(spark, settings), "month_start_date")
-
-
 def working_days_by(calendar: DataFrame, period_col: str) -> DataFrame:
     """Business days per period of the calendar (weeks cut by the range ends count only their days)."""
     return calendar.groupBy(period_col).agg(F.sum("is_business_day").cast("long").alias("working_days"))

@@ -44,11 +44,6 @@ def merge_versions(current: DataFrame, batch: DataFrame, id_cols: str | list[str
     return latest_versions(current.unionByName(batch), id_cols)
 
 
-def extracted_between(log: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
-    """Rows extracted in ``[start, end)``; a range filter on the timestamp reaches the Parquet scan."""
-    return log.where((F.col(ORDER_COL) >= F.lit(start).cast("timestamp")) & (F.col(ORDER_COL) < F.lit(end).cast("timestamp")))
-
-
 def newer_rows(batch: DataFrame, current: DataFrame | None, id_col: str) -> DataFrame:
     """Rows of ``batch`` that would change ``current``: unknown ids, and versions extracted later than the stored ones."""
     if current is None:

@@ -70,12 +70,3 @@ def state_dir(spark: SparkSession, folder: str, purpose: str) -> str:
     conf = spark.sparkContext.getConf()
     base = conf.get("spark.salesgrid.state.dir") or conf.get("spark.checkpoint.dir") or shared_root(spark)
     return f"{base.rstrip('/')}/salesgrid-state/{purpose}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path; other schemes are returned unchanged."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path

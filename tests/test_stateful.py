@@ -12,11 +12,12 @@ from conftest import data_dir, goal, line, make_inputs, quote
 from salesgrid.operators import activity
 from salesgrid.operators.versions import latest_versions, merge_versions
 from salesgrid import queries as Q
-from salesgrid.operators import tiers, timeseries
+from salesgrid.operators import kpis, tiers, timeseries
 from salesgrid.plans import incremental as inc
 from salesgrid.plans import monthly
 from salesgrid.plans.current_state import merge_batch, merge_log_in_batches, pending_batches
 from salesgrid.plans.kpi_reports import CONTROL_COLUMNS
+from salesgrid.plans.model import SalesModel
 from salesgrid.plans.store import StoredTables
 from salesgrid.session import new_work_dir, state_dir
 
@@ -188,3 +189,25 @@ def test_refresh_totals_agree(spark):
     inside = timeseries.in_calendar(fact).where(keys).agg({"booked_sales_dollars": "sum"}).first()[0]
     assert daily["booked_sales_dollars"] == fact.agg({"booked_sales_dollars": "sum"}).first()[0]
     assert daily["row_count"] == fact.count() and stored["booked_sales_dollars"] == inside
+
+
+def test_monthly_counts_and_bookings_follow_their_batches(spark):
+    inputs = make_inputs(spark, quotes=log_rows(), lines=booked_rows())
+    root = new_work_dir(spark, "test-sums")
+    for log in (inputs.quotes.where("extracted_at < '2025-03-20'"), inputs.quotes, inputs.quotes):
+        inc.apply_batch(spark, f"{root}/counts", inc.MONTHLY_QUOTE_COUNTS, {"current_quotes": log})
+    counts = inc.MONTHLY_QUOTE_COUNTS.result(StoredTables(spark, f"{root}/counts")).collect()
+    assert {r.month_start_date.month: tuple(r)[1:] for r in counts} == {1: (1, 0), 2: (1, 0), 3: (2, 0), 4: (0, 1)}
+    for log in (inputs.lines.where("extracted_at < '2025-06-20'"), inputs.lines):
+        inc.apply_batch(spark, f"{root}/booked", inc.REP_MONTH_BOOKINGS, {"current_lines": log})
+    booked = inc.REP_MONTH_BOOKINGS.result(StoredTables(spark, f"{root}/booked")).collect()
+    assert {(r.rep_id, r.month_start_date.month): int(r.booked_sales_dollars) for r in booked} == {(100, 3): -5, (None, 1): 9, (100, 8): 8}
+
+
+def test_reports_list_unknown_groups_last(spark):
+    types = [(1, "Tract", "Tract/Production"), (2, "Other", None), (3, "Custom", "Custom")]
+    quotes = [quote(i, "2025-03-10", project=i) for i in (1, 2, 3)]
+    inputs = make_inputs(spark, quotes=quotes, project_types=types)
+    model = SalesModel(spark, inputs)
+    mix = kpis.building_type_mix(model.totals("project_type_id", quote_money=True), inputs.project_types).collect()
+    assert [r.building_type for r in mix[:3]] == ["Custom", "Tract/Production", None]
