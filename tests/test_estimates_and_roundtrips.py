@@ -74,9 +74,9 @@ def test_csv_load_is_an_exact_round_trip(spark):
     write_csv_table(source.coalesce(1), f"{root}/csv/dim_sales_rep.csv")
     counts = load_csv_tables(spark, f"{root}/csv", f"{root}/typed", tables=("dim_sales_rep",)).collect()
     assert [(r[0], r[1]) for r in counts] == [("dim_sales_rep", 5)]
-    from salesgrid.plans.store import SnapshotStore
+    from salesgrid.plans.store import StoredTables
 
-    loaded = SnapshotStore(spark, f"{root}/typed").read("dim_sales_rep")
+    loaded = StoredTables(spark, f"{root}/typed").read("dim_sales_rep")
     assert loaded.exceptAll(source).count() == 0 and source.exceptAll(loaded).count() == 0
 
 
