@@ -1,6 +1,6 @@
 """Toxicity scores by the nearest labelled examples.
 
-Texts are TF-IDF vectors over all words and word beginnings of the examples, so that inflected forms of a
+Texts are TF-IDF vectors over the words of the examples, each cut to its first letters, so that inflected forms of a
 slur count as one term; terms that tell toxic examples from others weigh more. The nearest examples by
 cosine are found exactly in an inverted index. The lists of all rare terms are read first. Common terms are cut into
 blocks of examples, and the largest weight of each in a block bounds what they can still add to a cosine there, so
@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,19 +39,15 @@ COMMON = 1 / 16
 TOGETHER = 256
 #: More than single precision can change a cosine by.
 ROUNDING = 1e-5
-REMEMBERED = 200_000
-STEMS = (4, 5)
+#: Letters of a word that count.
+STEM = 6
 #: Lowers ASCII letters and turns other ASCII characters but digits into spaces.
 LETTERS = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
 
 
-def words_of(text: str | None) -> list[str]:
-    return (text or "").encode().translate(LETTERS).decode().split()
-
-
-def terms_of(word: str) -> list[str]:
-    """The word itself and its beginnings, which end in a star."""
-    return [word, *(word[:n] + "*" for n in STEMS if len(word) >= n)]
+def terms_of(text: str | None) -> list[str]:
+    """The words of a text in order, each cut to its stem."""
+    return [word[:STEM] for word in (text or "").encode().translate(LETTERS).decode().split()]
 
 
 def terms_of_examples(sample: DataFrame) -> pa.Table:
@@ -59,7 +55,7 @@ def terms_of_examples(sample: DataFrame) -> pa.Table:
 
     @F.arrow_udf("array<string>")
     def terms(texts: pa.Array) -> pa.Array:
-        return pa.array([list({t for w in set(words_of(x)) for t in terms_of(w)}) for x in texts.to_pylist()], pa.list_(pa.string()))
+        return pa.array([list(set(terms_of(x))) for x in texts.to_pylist()], pa.list_(pa.string()))
 
     counted = sample.select("label", F.explode(terms("text")).alias("term")).groupBy("term").agg(
         F.sum("label").alias("a"), F.count("*").alias("n"))
@@ -77,20 +73,6 @@ def term_weights(n: np.ndarray, a: np.ndarray, rows: int, ones: int) -> np.ndarr
     return (np.log((1 + rows) / (1 + n)) + 1) * (LEAST_WEIGHT + np.abs(np.log(odds * (1 - usual) / usual)))
 
 
-class TermsOfWords(dict):
-    """Numbers of the known terms of each word, remembered for up to ``REMEMBERED`` words."""
-
-    def __init__(self, number: dict[str, int]) -> None:
-        super().__init__()
-        self.number = number
-
-    def __missing__(self, word: str) -> list[int]:
-        found = [self.number[t] for t in terms_of(word) if t in self.number]
-        if len(self) < REMEMBERED:
-            self[word] = found
-        return found
-
-
 @dataclass
 class Vocabulary:
     """Terms with their weights."""
@@ -98,16 +80,11 @@ class Vocabulary:
     number: dict[str, int]
     weight: np.ndarray
 
-    def __post_init__(self) -> None:
-        self.of_word = TermsOfWords(self.number)
-
-    def __reduce__(self) -> tuple:
-        return Vocabulary, (self.number, self.weight)
-
     def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the text's terms, and how often each occurs."""
-        found = list(chain.from_iterable(map(self.of_word.__getitem__, words_of(text))))
-        return np.unique(np.array(found, np.int64), return_counts=True)
+        """Numbers of the text's known terms, and how often each occurs."""
+        terms = terms_of(text)
+        found = np.fromiter(map(self.number.get, terms, repeat(-1)), np.int32, len(terms))
+        return np.unique(found[found >= 0], return_counts=True)
 
     def weighted(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of terms and their TF-IDF weights, of length one."""
@@ -120,8 +97,12 @@ class Vocabulary:
 
 def places(cuts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of all entries of these ``rows`` in a list cut at ``cuts``, and how many each row has."""
-    sizes = cuts[rows + 1] - cuts[rows]
-    return np.repeat(cuts[rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+    starts = cuts[rows]
+    sizes = cuts[rows + 1] - starts
+    ends = np.cumsum(sizes)
+    at = np.repeat(starts - ends + sizes, sizes)
+    at += np.arange(len(at))
+    return at, sizes
 
 
 class BlockMaxIndex:
@@ -148,7 +129,7 @@ class BlockMaxIndex:
         self.most = np.maximum.reduceat(self.columns, self.starts, axis=0) if self.size else self.columns
         rare = np.flatnonzero(column < 0)
         rare = rare[np.argsort(self.own_terms[rare], kind="stable")]
-        self.examples, self.weights = examples[rare], self.own_weights[rare]
+        self.examples, self.weights = examples[rare].astype(np.int64), self.own_weights[rare]
         self.cuts = np.searchsorted(self.own_terms[rare], np.arange(terms + 1))
         self.asked = np.zeros(terms)  # weights of the text in search, and zeros between searches
 
@@ -156,7 +137,9 @@ class BlockMaxIndex:
         """Cosines of these examples with the text, in full precision."""
         self.asked[ids] = weights
         at, sizes = places(self.own_cuts, near)
-        found = np.bincount(np.repeat(np.arange(len(near)), sizes), self.asked[self.own_terms[at]] * self.own_weights[at], len(near))
+        products = self.asked.take(self.own_terms.take(at))
+        products *= self.own_weights.take(at)
+        found = np.bincount(np.repeat(np.arange(len(near)), sizes), products, len(near))
         self.asked[ids] = 0
         return found
 
@@ -174,7 +157,9 @@ class BlockMaxIndex:
             rare = column < 0
             asked[row, column[~rare]] = weights[~rare]
             at, sizes = places(self.cuts, ids[rare])
-            score[row] = np.bincount(self.examples[at], np.repeat(weights[rare], sizes) * self.weights[at], self.size)
+            products = np.repeat(weights[rare], sizes)
+            products *= self.weights.take(at)
+            score[row] = np.bincount(self.examples.take(at), products, self.size)
         if but:
             score[np.arange(len(texts)), but] = -np.inf
         bound = np.maximum.reduceat(score, self.starts, axis=1) + asked @ self.most.T

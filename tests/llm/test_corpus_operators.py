@@ -17,7 +17,7 @@ from salesgrid.llm.passage_attention import score_quality_by_attention
 from salesgrid.llm.piece_codec import PieceCodec, PieceDecoder
 from salesgrid.llm.simhash import index_positions, keep_one_of_each_group, links_of_entries, near_links
 from salesgrid.llm.topk_search import nearest_by_inner_product
-from salesgrid.llm.toxicity import BlockMaxIndex, score_toxicity
+from salesgrid.llm.toxicity import BlockMaxIndex, score_toxicity, terms_of
 
 
 def groups_of(nodes, links):
@@ -106,6 +106,10 @@ def test_block_max_index_is_exact():
         assert i not in others
 
 
+def test_forms_of_a_word_are_one_term():
+    assert terms_of("Mudgoblins, mudgoblin!\tÉté") == ["mudgob", "mudgob", "Été"] and terms_of(None) == terms_of(" .") == []
+
+
 def test_rare_terms_find_toxic_texts(spark):
     # made-up words; each insult stands in three examples only
     insults = ["grumblefink", "snortwaddle", "mudgoblin", "dungwhistle"]
