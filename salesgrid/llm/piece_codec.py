@@ -197,6 +197,13 @@ def read_model(spark: SparkSession, model_file: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def ids_of(codec: PieceCodec, texts: pa.Array) -> pa.ListArray:
+    """Piece ids of each text, null for a null text."""
+    found = [codec.encode(t.as_py() or "") for t in texts]
+    ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)), mask=texts.is_null())
+
+
 def encode(text: Column, model: Broadcast) -> Column:
     """Piece ids of each text."""
 
@@ -204,13 +211,29 @@ def encode(text: Column, model: Broadcast) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_of(model.value)
         for texts in batches:
-            found = [codec.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)), mask=texts.is_null())
+            yield ids_of(codec, texts)
 
     return encoded(text)
 
 
+def encode_and_check(text: Column, model: Broadcast) -> Column:
+    """Struct column with the ``piece_ids`` of each text and whether decoding them restores it (``restored``).
+
+    Both steps run in one Python worker. As two columns they would take two workers for each task, and as Spark
+    hands workers on between tasks, every one of them would come to remember the words of the encoder.
+    """
+
+    @F.arrow_udf("struct<piece_ids: array<int>, restored: boolean>")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec, decoder = codec_of(model.value), decoder_of(model.value)
+        for texts in batches:
+            ids = ids_of(codec, texts)
+            restored = [text == given.as_py() for text, given in zip(decoder.decode(ids), texts)]
+            yield pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["piece_ids", "restored"])
+
+    return checked(text)
+
+
 def decode(ids: Column, model: Broadcast) -> Column:
     """Text of each list of piece ids."""
 

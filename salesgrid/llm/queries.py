@@ -63,9 +63,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them restores its text."""
     model = piece_codec.read_model(spark, tokenizer_file(PIECE_MODEL))
-    encoded = _table(spark, folder, "documents").select("doc_id", "text", piece_codec.encode(F.col("text"), model).alias("piece_ids"))
-    restored = F.coalesce(piece_codec.decode(F.col("piece_ids"), model) == F.col("text"), F.col("text").isNull())
-    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), restored.alias("restored"), "piece_ids")
+    encoded = _table(spark, folder, "documents").select("doc_id", piece_codec.encode_and_check(F.col("text"), model).alias("e"))
+    return encoded.select("doc_id", F.size("e.piece_ids").alias("n_pieces"), "e.restored", "e.piece_ids")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesgrid.llm.components import connected_components
 from salesgrid.llm.packing import WordTokenizer, best_two_fit, pack_documents
 from salesgrid.llm.passage_attention import score_quality_by_attention
-from salesgrid.llm.piece_codec import PieceCodec, PieceDecoder
+from salesgrid.llm.piece_codec import PieceCodec, PieceDecoder, decode, encode, encode_and_check, read_model
 from salesgrid.llm.simhash import index_positions, keep_one_of_each_group, links_of_entries, near_links
 from salesgrid.llm.topk_search import nearest_by_inner_product
 from salesgrid.llm.toxicity import BlockMaxIndex, score_toxicity, terms_of
@@ -167,6 +167,16 @@ def test_piece_codec_equals_the_library():
         assert PieceDecoder(model).decode(pa.array([None, ids, ids], pa.list_(pa.int32()))) == [None, text, text]
 
 
+def test_encoding_and_check_agree_with_the_single_steps(spark):
+    model = read_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [None, "", " a  b ", "one two", "日本語\n", "\u2581 stands for a space"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    single = rows.select("text", encode(F.col("text"), model).alias("ids")).select("text", "ids", decode(F.col("ids"), model).alias("back"))
+    both = rows.select("text", encode_and_check(F.col("text"), model).alias("e")).select("text", "e.*").collect()
+    assert {(r.text, str(r.piece_ids), r.restored) for r in both} == {(r.text, str(r.ids), r.back == r.text) for r in single.collect()}
+    assert [r.text for r in both if not r.restored] == texts[-1:]
+
+
 @pytest.mark.parametrize("score, label", [(score_toxicity, "toxic"), (score_quality_by_attention, "quality")])
 def test_held_out_accuracy(spark, score, label):
     folder = data_dir("sf0.1")
