@@ -120,6 +120,24 @@ def test_a_batch_rewrites_only_parts_that_hold_its_ids(spark):
     assert merge_batch(tables, "current", later, "quote_id") is None
 
 
+def test_a_batch_only_adds_files_to_incremental_sums(spark, monkeypatch):
+    inputs = make_inputs(spark, quotes=log_rows(), lines=booked_rows())
+    root = new_work_dir(spark, "test-additions")
+    stored = []
+    for first, last in nights("2025-03-13", "2025-04-03", "2025-04-11"):
+        inc.run_nightly(spark, root, inputs.quotes, inputs.lines, first, last)
+        tables = StoredTables(spark, root)
+        stored.append([tables.parts(t).get("all", []) for t in ("daily_fact", "current_quotes", "current_lines")])
+    for before, after in zip(stored, stored[1:]):
+        assert all(b == a[:len(b)] for b, a in zip(before, after))
+    assert len(stored[-1][0]) == 3
+    for module in ("incremental", "current_state"):
+        monkeypatch.setattr(f"salesgrid.plans.{module}.MOST_ADDITIONS", 1)
+    inc.run_nightly(spark, root, inputs.quotes, inputs.lines, date(2025, 4, 12), date(2025, 8, 2))
+    assert StoredTables(spark, root).additions("daily_fact") == 1
+    assert same_rows(inc.stored_daily_fact(spark, root), activity.daily_fact(inputs.quotes, inputs.lines))
+
+
 def test_readers_see_only_published_tables(spark):
     root = new_work_dir(spark, "test-store")
     run = StoredTables(spark, root)
