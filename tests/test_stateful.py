@@ -20,6 +20,7 @@ from salesgrid.plans.kpi_reports import CONTROL_COLUMNS
 from salesgrid.plans.model import SalesModel
 from salesgrid.plans.store import StoredTables
 from salesgrid.session import new_work_dir, state_dir
+from salesgrid.streaming import streams
 
 
 def same_rows(a, b) -> bool:
@@ -138,6 +139,16 @@ def test_a_batch_only_adds_files_to_incremental_sums(spark, monkeypatch):
     assert same_rows(inc.stored_daily_fact(spark, root), activity.daily_fact(inputs.quotes, inputs.lines))
 
 
+def test_a_stream_takes_many_small_files_in_one_batch(spark):
+    root = new_work_dir(spark, "test-many-files")
+    inputs = make_inputs(spark, quotes=log_rows())
+    inputs.quotes.repartition(5, "extracted_at").write.parquet(f"{root}/landing")
+    inputs.quotes.limit(1).write.mode("append").parquet(f"{root}/landing")
+    rates = streams.run_closed_rate_stream(spark, f"{root}/landing", f"{root}/state", f"{root}/checkpoint").collect()
+    assert {r.month_start_date.month: r.issued_quote_count for r in rates if r.issued_quote_count} == {1: 1, 2: 1, 3: 2}
+    assert StoredTables(spark, f"{root}/state").note["epoch"] == 0
+
+
 def test_readers_see_only_published_tables(spark):
     root = new_work_dir(spark, "test-store")
     run = StoredTables(spark, root)
