@@ -149,6 +149,14 @@ def test_a_stream_takes_many_small_files_in_one_batch(spark):
     assert StoredTables(spark, f"{root}/state").note["epoch"] == 0
 
 
+def test_a_merge_computes_its_changes_once(spark):
+    log = make_inputs(spark, quotes=log_rows()).quotes
+    tables = StoredTables(spark, new_work_dir(spark, "test-changes"))
+    merge_batch(tables, "current", log.where("extracted_at < '2025-03-20'"), "quote_id")
+    changed, _ = merge_batch(tables, "current", log, "quote_id")
+    assert changed.count() == 2 and changed.inputFiles() and all("/current_changed-" in f for f in changed.inputFiles())
+
+
 def test_readers_see_only_published_tables(spark):
     root = new_work_dir(spark, "test-store")
     run = StoredTables(spark, root)
