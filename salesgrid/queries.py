@@ -463,4 +463,6 @@ def predict_high_focus(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that a rep ends a month of 2026 in the high-focus tier, as known when the month starts."""
     m = _model(spark, folder)
     tiered = tiers.rep_month_tiers(m.status, m.settings)
-    return focus_model.predict_high_focus(focus_model.focus_features(m.inputs.quotes, m.inputs.lines, tiered, m.inputs.reps))
+    features = focus_model.focus_features(m.inputs.quotes, m.inputs.lines, tiered, m.inputs.reps)
+    # The model passes over these few rows many times; stored, they are made from the logs once.
+    return focus_model.predict_high_focus(refresh.publish(spark, state_dir(spark, folder, "focus-features"), "focus_features", features))

@@ -157,6 +157,12 @@ def test_a_merge_computes_its_changes_once(spark):
     assert changed.count() == 2 and changed.inputFiles() and all("/current_changed-" in f for f in changed.inputFiles())
 
 
+def test_the_focus_model_learns_from_stored_features(spark, monkeypatch):
+    monkeypatch.setattr("salesgrid.operators.focus_model.predict_high_focus", lambda features: features)
+    features = Q.predict_high_focus(spark, data_dir("sf0.001"))
+    assert features.inputFiles() and all("/focus_features-" in f for f in features.inputFiles())
+
+
 def test_readers_see_only_published_tables(spark):
     root = new_work_dir(spark, "test-store")
     run = StoredTables(spark, root)
