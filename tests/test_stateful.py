@@ -163,6 +163,17 @@ def test_the_focus_model_learns_from_stored_features(spark, monkeypatch):
     assert features.inputFiles() and all("/focus_features-" in f for f in features.inputFiles())
 
 
+def test_a_daily_fact_stream_takes_many_small_files_in_one_batch(spark):
+    root = new_work_dir(spark, "test-many-files-daily")
+    inputs = make_inputs(spark, quotes=log_rows(), lines=booked_rows())
+    for _ in range(2):  # exact repeats count once
+        inputs.quotes.coalesce(1).write.mode("append").parquet(f"{root}/quotes")
+        inputs.lines.coalesce(1).write.mode("append").parquet(f"{root}/lines")
+    found = streams.run_daily_fact_stream(spark, f"{root}/quotes", f"{root}/lines", f"{root}/state", f"{root}/checkpoint")
+    assert same_rows(found, activity.daily_fact(inputs.quotes, inputs.lines))
+    assert StoredTables(spark, f"{root}/state").note["epoch"] == 0
+
+
 def test_readers_see_only_published_tables(spark):
     root = new_work_dir(spark, "test-store")
     run = StoredTables(spark, root)
