@@ -10,6 +10,7 @@ from datetime import date
 from decimal import Decimal
 
 from conftest import d, goal, line, make_inputs, quote, rep
+from pyspark.sql import functions as F
 
 from salesgrid.config import DEFAULT
 from salesgrid.operators import calendar as cal
@@ -194,3 +195,11 @@ def test_latest_snapshot_wins_whole(spark):
     m = model(spark, quotes=quotes)
     current = m.quotes_now.collect()
     assert len(current) == 1 and current[0]["accepted_date"] == d("2025-04-02") and current[0]["quote_amount"] is None
+
+
+def test_grid_of_many_periods_is_spread_over_more_tasks(spark):
+    quotes = [quote(i, "2025-02-03", customer=1000 + i) for i in range(200)]
+    weekly = SalesModel(spark, make_inputs(spark, quotes=quotes)).weekly
+    tasks = weekly.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 200 * len(cal.week_list())
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
