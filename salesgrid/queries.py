@@ -21,12 +21,13 @@ from salesgrid.plans import current_state, incremental, kpi_reports, monthly, re
 from salesgrid.plans.incremental import month_part
 from salesgrid.plans.model import SalesModel
 from salesgrid.plans.store import StoredTables
-from salesgrid.session import ensure_utc, new_work_dir, state_dir
-from salesgrid.sources.tables import read_table
+from salesgrid.session import ensure_utc, fit_shuffles, new_work_dir, state_dir
+from salesgrid.sources.tables import LOGS, read_table, stored_bytes
 
 
 def _model(spark: SparkSession, folder: str) -> SalesModel:
     ensure_utc(spark)
+    fit_shuffles(spark, stored_bytes(spark, folder, LOGS))
     return SalesModel.from_folder(spark, folder, DEFAULT)
 
 
@@ -57,7 +58,7 @@ def weekly_fact(spark: SparkSession, folder: str) -> DataFrame:
 def termination_repress(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly fact keys with the flag for months after the rep's termination month."""
     m = _model(spark, folder)
-    return tiers.termination_repress(m.dense, m.inputs.reps)
+    return tiers.termination_repress(ts.dense_monthly(m.daily, m.settings, measures=("booked_sales_count",)), m.inputs.reps)
 
 
 def rep_month_rollup(spark: SparkSession, folder: str) -> DataFrame:

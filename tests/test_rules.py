@@ -6,6 +6,8 @@ The default calendar runs from 2025-01-01 to 2026-03-31.
 
 from __future__ import annotations
 
+import contextlib
+import io
 from datetime import date
 from decimal import Decimal
 
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from salesgrid.config import DEFAULT
 from salesgrid.operators import calendar as cal
-from salesgrid.operators import kpis, measures, tiers
+from salesgrid.operators import kpis, measures, tiers, timeseries
 from salesgrid.plans.model import SalesModel
+from salesgrid.session import PARTITION_BYTES, fit_shuffles, shuffle_partitions
 
 
 def model(spark, **tables) -> SalesModel:
@@ -203,3 +206,37 @@ def test_grid_of_many_periods_is_spread_over_more_tasks(spark):
     tasks = weekly.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 200 * len(cal.week_list())
     assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_dense_rows_are_made_without_sorting_or_shuffling_them(spark):
+    m = model(spark, quotes=[quote(1, "2025-02-03")], lines=[line(1, "2025-01-10")], goals=[goal("2025-01-01", 5)])
+    inputs, settings = m.inputs, m.settings
+    active = timeseries.active_window_monthly_fact(m.daily, inputs.goals, settings)
+    for fact in (m.monthly, active):
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            fact.explain()
+        assert "Window" not in plan.getvalue()
+    for fact in (m.monthly, active):
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            fact.explain()
+        above = plan.getvalue().split("MapInArrow")[0]  # the steps after the grid
+        assert not any(step in above for step in ("Exchange", "Sort", "Join"))
+
+
+def test_negative_and_large_amounts_are_summed_exactly(spark):
+    lines = [line(1, "2025-01-10", revenue="9999999999.99"), line(2, "2025-01-11", revenue="9999999999.99"), line(3, "2025-02-10", revenue="-0.01")]
+    m = model(spark, lines=lines)
+    booked, last3 = (by_month(m.tiered, f"booked_sales_dollars{part}") for part in ("", "_last3months"))
+    assert booked[date(2025, 1, 1)] == Decimal("19999999999.98") and booked[date(2025, 2, 1)] == Decimal("-0.01")
+    assert last3[date(2025, 3, 1)] == Decimal("19999999999.97") and last3[date(2025, 5, 1)] == Decimal("-0.01")
+
+
+def test_shuffles_have_more_partitions_for_a_larger_input(spark):
+    own = spark.newSession()
+    usual = int(own.conf.get("spark.sql.shuffle.partitions"))
+    fit_shuffles(own, 1)
+    assert shuffle_partitions(own) == usual
+    fit_shuffles(own, 1000 * PARTITION_BYTES)
+    assert shuffle_partitions(own) == 1000
