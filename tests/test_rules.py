@@ -212,12 +212,12 @@ def test_dense_rows_are_made_without_sorting_or_shuffling_them(spark):
     m = model(spark, quotes=[quote(1, "2025-02-03")], lines=[line(1, "2025-01-10")], goals=[goal("2025-01-01", 5)])
     inputs, settings = m.inputs, m.settings
     active = timeseries.active_window_monthly_fact(m.daily, inputs.goals, settings)
-    for fact in (m.monthly, active):
+    for fact in (m.monthly, m.tiered, active, m.status):
         plan = io.StringIO()
         with contextlib.redirect_stdout(plan):
             fact.explain()
         assert "Window" not in plan.getvalue()
-    for fact in (m.monthly, active):
+    for fact in (m.monthly, m.tiered, active):
         plan = io.StringIO()
         with contextlib.redirect_stdout(plan):
             fact.explain()
