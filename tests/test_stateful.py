@@ -3,6 +3,8 @@ they change, and published tables switch together."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 from datetime import date
 from functools import partial
 
@@ -15,7 +17,7 @@ from salesgrid import queries as Q
 from salesgrid.operators import kpis, tiers, timeseries
 from salesgrid.plans import incremental as inc
 from salesgrid.plans import monthly
-from salesgrid.plans.current_state import merge_batch, merge_log_in_batches, pending_batches
+from salesgrid.plans.current_state import merge_batch, merge_log_in_batches, pending_batches, rows_of
 from salesgrid.plans.kpi_reports import CONTROL_COLUMNS
 from salesgrid.plans.model import SalesModel
 from salesgrid.plans.store import StoredTables
@@ -265,3 +267,14 @@ def test_reports_list_unknown_groups_last(spark):
     model = SalesModel(spark, inputs)
     mix = kpis.building_type_mix(model.totals("project_type_id", quote_money=True), inputs.project_types).collect()
     assert [r.building_type for r in mix[:3]] == ["Custom", "Tract/Production", None]
+
+
+def test_rows_of_a_night_are_found_without_shuffling_the_stored_table(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ids were too large for Spark's own limit
+    stored = own.range(100).toDF("quote_id")
+    found = rows_of(stored, own.range(3).toDF("quote_id"), "quote_id")
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        found.explain()
+    assert "hashpartitioning" not in plan.getvalue() and found.count() == 3
