@@ -18,7 +18,7 @@ from salesgrid.config import DEFAULT
 from salesgrid.operators import calendar as cal
 from salesgrid.operators import kpis, measures, tiers, timeseries
 from salesgrid.plans.model import SalesModel
-from salesgrid.session import PARTITION_BYTES, fit_shuffles, shuffle_partitions
+from salesgrid.session import PARTITION_BYTES, SCAN_BYTES, fit_shuffles, shuffle_partitions
 
 
 def model(spark, **tables) -> SalesModel:
@@ -240,3 +240,13 @@ def test_shuffles_have_more_partitions_for_a_larger_input(spark):
     assert shuffle_partitions(own) == usual
     fit_shuffles(own, 1000 * PARTITION_BYTES)
     assert shuffle_partitions(own) == 1000
+
+
+def test_a_task_reads_no_more_of_a_larger_file(spark, tmp_path):
+    own = spark.newSession()
+    path = str(tmp_path / "log")
+    rows = own.range(12_000_000).select(F.xxhash64("id").alias("value"))  # hashes, which do not compress
+    rows.coalesce(1).write.option("parquet.block.size", SCAN_BYTES // 4).parquet(path)
+    own.conf.set("spark.sql.files.minPartitionNum", "1")
+    fit_shuffles(own, 1)
+    assert own.read.parquet(path).rdd.getNumPartitions() == 3
