@@ -15,6 +15,7 @@ from salesgrid.operators import activity
 from salesgrid.operators.versions import latest_versions, merge_versions
 from salesgrid import queries as Q
 from salesgrid.operators import kpis, tiers, timeseries
+from salesgrid.operators.calendar import month_list
 from salesgrid.plans import incremental as inc
 from salesgrid.plans import monthly
 from salesgrid.plans.current_state import merge_batch, merge_log_in_batches, pending_batches, rows_of
@@ -278,3 +279,11 @@ def test_rows_of_a_night_are_found_without_shuffling_the_stored_table(spark):
     with contextlib.redirect_stdout(plan):
         found.explain()
     assert "hashpartitioning" not in plan.getvalue() and found.count() == 3
+
+
+def test_months_are_written_side_by_side_instead_of_sorted(spark):
+    own = spark.newSession()
+    m = SalesModel(own, make_inputs(own, quotes=log_rows(), lines=booked_rows()))
+    written = StoredTables(own, new_work_dir(own, "side-by-side")).write("monthly", m.tiered, inc.month_part("month_start_date"), gather=False)
+    assert int(own.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= len(month_list(m.settings))
+    assert same_rows(written, m.tiered)
