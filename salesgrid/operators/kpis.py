@@ -54,9 +54,13 @@ def booked_vs_prior(tiered: DataFrame) -> DataFrame:
 
 
 def closed_rate(tiered: DataFrame, reps: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Outside reps' accepted over issued quotes per month, repressed months included."""
-    rows = tiered.join(outside_reps(reps, settings), "rep_id", "left_semi")
-    sums = rows.groupBy("month_start_date").agg(total("issued_quote_count"), total("accepted_quote_count"))
+    """Outside reps' accepted over issued quotes per month, repressed months included.
+
+    The fact is summed per rep first, so that only these few rows meet the roster.
+    """
+    counts = [total("issued_quote_count"), total("accepted_quote_count")]
+    by_rep = tiered.groupBy("rep_id", "month_start_date").agg(*counts)
+    sums = by_rep.join(outside_reps(reps, settings), "rep_id", "left_semi").groupBy("month_start_date").agg(*counts)
     rate = percent(F.col("accepted_quote_count"), F.col("issued_quote_count"))
     return sums.select("*", rate.alias("closed_rate_pct")).orderBy("month_start_date")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 from datetime import date
 from functools import partial
 
@@ -287,3 +288,16 @@ def test_months_are_written_side_by_side_instead_of_sorted(spark):
     written = StoredTables(own, new_work_dir(own, "side-by-side")).write("monthly", m.tiered, inc.month_part("month_start_date"), gather=False)
     assert int(own.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= len(month_list(m.settings))
     assert same_rows(written, m.tiered)
+
+
+def test_closed_rate_joins_sums_of_reps_to_the_roster(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a roster too large to send to every task
+    m = SalesModel(own, make_inputs(own, quotes=log_rows()))
+    fact = StoredTables(own, new_work_dir(own, "closed-rate")).write("monthly", m.tiered)
+    report, plan = kpis.closed_rate(fact, m.inputs.reps, m.settings), io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        report.explain()
+    joined = plan.getvalue().split("Join", 1)[1]
+    assert re.search(r"Aggregate\(keys=\[rep_id#\w+, month_start_date", joined)
+    assert {r["month_start_date"]: r["closed_rate_pct"] for r in report.collect()}[date(2025, 3, 1)] == 0.0
